@@ -32,7 +32,7 @@ def pending_staged_rides(staged_logs: DataFrame, rides: DataFrame) -> DataFrame:
     distinct_rows = staged_logs.select(*STAGED_COLUMNS).distinct()
     pending = distinct_rows.join(rides.select("ride_id"), "ride_id", "left_anti")
     return pending.groupBy("ride_id").agg(
-        F.any_value("source_id").alias("source_id"),
+        F.min("source_id").alias("source_id"),
         F.count(F.lit(1)).alias("line_count"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),

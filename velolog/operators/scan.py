@@ -30,6 +30,20 @@ def with_block(df: DataFrame, block_bits: int) -> DataFrame:
     return df.withColumn(BLOCK, F.shiftright(F.col(ORDER), int(block_bits)))
 
 
+def _with_all_blocks(lines: DataFrame, summary: DataFrame) -> DataFrame:
+    """``summary`` plus a row of NULL values for each block of ``lines`` it lacks.
+
+    ``lines`` is already partitioned by (source_id, seq_block), so listing
+    its blocks is a local aggregate without another shuffle of the lines.
+    """
+    values = [c for c in summary.columns if c not in (KEY, BLOCK)]
+    empty = lines.select(KEY, BLOCK).distinct().select(
+        KEY, BLOCK, *[F.lit(None).cast(summary.schema[c].dataType).alias(c) for c in values]
+    )
+    merged = summary.unionByName(empty).groupBy(KEY, BLOCK)
+    return merged.agg(*[F.max(c).alias(c) for c in values])
+
+
 def running_last(
     lines: DataFrame, values: dict[str, Column], sparse: DataFrame | None = None
 ) -> DataFrame:
@@ -54,12 +68,15 @@ def running_last(
     )
 
     # Last value of each block, then carried forward across earlier blocks.
+    # Every block of ``lines`` gets a summary row, also one without any value.
     summary = source.groupBy(KEY, BLOCK).agg(
         *[
             F.max(F.when(F.col(f"_v_{n}").isNotNull(), F.struct(F.col(ORDER).alias("o"), F.col(f"_v_{n}").alias("v")))).alias(f"_b_{n}")
             for n in names
         ]
     )
+    if sparse is not None:
+        summary = _with_all_blocks(lines, summary)
     earlier = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         KEY,
@@ -119,6 +136,8 @@ def assign_ride_numbers(
         F.sum("_start").alias("_n"),
         F.min(F.when(F.col("is_end"), F.col("_ls"))).alias("_fe"),
     )
+    if markers is not None:
+        blocks = _with_all_blocks(lines, blocks)
     before = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(KEY).orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))

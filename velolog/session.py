@@ -34,3 +34,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared dir for one run of a job."""
     return f"{shared_dir(spark)}/velolog/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings every job relies on. Adaptive execution re-plans joins
+# from measured sizes and splits skewed shuffle partitions (one showroom bike
+# or one walk-in account can hold a large share of all rows).
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the settings the jobs need to a session, whoever created it."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
