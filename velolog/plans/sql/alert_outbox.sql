@@ -11,4 +11,8 @@ screened AS (
     FROM readings r ASOF JOIN valid v ON r.source_id = v.source_id AND r.seq >= v.seq
 )
 SELECT source_id, seq, email_address AS recipient, name, heart_rate, lower_bound, upper_bound,
-    'Important Message: Heart rate alert' AS subject FROM screened WHERE is_abnormal
+    'Important Message: Heart rate alert' AS subject,
+    printf('Dear %s, your heart rate reached %d bpm, outside your healthy range of %d to %d bpm. '
+        || 'Please slow down, rest and seek medical advice if you feel unwell.',
+        coalesce(name, 'rider'), heart_rate, lower_bound, upper_bound) AS body
+FROM screened WHERE is_abnormal

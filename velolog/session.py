@@ -15,6 +15,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder: materialises the
+    rows once and cuts the lineage, so later writes and reads of the same rows
+    neither recompute them nor depend on tables the job is about to change."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
