@@ -67,6 +67,7 @@ def numbered_lines(
     values: dict[str, Column],
     *,
     block_bits: int = scan.DEFAULT_BLOCK_BITS,
+    bases: DataFrame | None = None,
 ) -> DataFrame:
     """Every distinct non-NULL line with ``is_end``, ``starts``, ``ride_no`` and ``base``."""
     log = F.col("log")
@@ -76,7 +77,7 @@ def numbered_lines(
         bike_logs.where(log.contains(L.START_MARKER) | log.contains(L.END_MARKER)), flags, block_bits=block_bits
     )
     numbered = scan.assign_ride_numbers(
-        lines, F.col("_is_start"), F.col("_is_end"), ride_bases(staged_logs), markers=markers
+        lines, F.col("_is_start"), F.col("_is_end"), bases if bases is not None else ride_bases(staged_logs), markers=markers
     )
     return numbered.drop("_is_start", "_is_end")
 
@@ -87,9 +88,14 @@ def ride_lines(
     values: dict[str, Column],
     *,
     block_bits: int = scan.DEFAULT_BLOCK_BITS,
+    bases: DataFrame | None = None,
 ) -> DataFrame:
-    """The stored lines of completed rides with ``ride_id`` and the given values."""
-    numbered = numbered_lines(bike_logs, staged_logs, values, block_bits=block_bits)
+    """The stored lines of completed rides with ``ride_id`` and the given values.
+
+    Numbering resumes from ``bases`` (``source_id, base``) when given, else
+    from the largest staged ride number of each source.
+    """
+    numbered = numbered_lines(bike_logs, staged_logs, values, block_bits=block_bits, bases=bases)
     kept = numbered.where(~F.col("is_end") & (F.col("starts") > 0) & F.col("ride_no").isNotNull())
     return kept.select(
         ride_id(F.col("source_id"), F.col("base"), F.col("ride_no")).alias("ride_id"),
@@ -116,10 +122,14 @@ def line_values(log: Column) -> dict[str, Column]:
 
 
 def readings_of_rides(
-    bike_logs: DataFrame, staged_logs: DataFrame | None = None, *, block_bits: int = scan.DEFAULT_BLOCK_BITS
+    bike_logs: DataFrame,
+    staged_logs: DataFrame | None = None,
+    *,
+    block_bits: int = scan.DEFAULT_BLOCK_BITS,
+    bases: DataFrame | None = None,
 ) -> DataFrame:
     """Completed ride lines with readings and user id, parsed before the shuffle."""
-    return ride_lines(bike_logs, staged_logs, line_values(F.col("log")), block_bits=block_bits)
+    return ride_lines(bike_logs, staged_logs, line_values(F.col("log")), block_bits=block_bits, bases=bases)
 
 
 def readings_of_staged(staged_logs: DataFrame) -> DataFrame:
@@ -243,10 +253,14 @@ def summarize_lines(lines: DataFrame) -> DataFrame:
 
 
 def summarize_rides(
-    bike_logs: DataFrame, staged_logs: DataFrame | None = None, *, block_bits: int = scan.DEFAULT_BLOCK_BITS
+    bike_logs: DataFrame,
+    staged_logs: DataFrame | None = None,
+    *,
+    block_bits: int = scan.DEFAULT_BLOCK_BITS,
+    bases: DataFrame | None = None,
 ) -> DataFrame:
     """Ride rows computed from the raw log."""
-    return summarize_lines(readings_of_rides(bike_logs, staged_logs, block_bits=block_bits))
+    return summarize_lines(readings_of_rides(bike_logs, staged_logs, block_bits=block_bits, bases=bases))
 
 
 def ride_line_stats(

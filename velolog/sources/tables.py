@@ -77,6 +77,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path) and fs.getFileStatus(path).isFile())
+
+
 def remove_partition_dirs(spark: SparkSession, location: str, column: str, values: list[str]) -> None:
     """Delete the folders ``<location>/<column>=<value>`` of partitions left without rows.
 

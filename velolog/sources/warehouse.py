@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from velolog import schemas
 from velolog.schemas import RIDE_COLUMNS, STAGED_COLUMNS, USER_COLUMNS
 from velolog.sources import tables
 
@@ -40,9 +42,12 @@ def read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.parquet(location(warehouse, name))
 
 
+RIDES_LAYOUT = T.StructType(schemas.RIDES.fields + [T.StructField(DATE_PARTITION, T.DateType())])
+
+
 def read_rides(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The ride table with its ``start_date`` layout column."""
-    return read(spark, warehouse, RIDES).select(*RIDE_COLUMNS, DATE_PARTITION)
+    """The ride table with its ``start_date`` layout column (empty if it has no files yet)."""
+    return spark.read.schema(RIDES_LAYOUT).parquet(location(warehouse, RIDES)).select(*RIDE_COLUMNS, DATE_PARTITION)
 
 
 def with_start_date(rides: DataFrame) -> DataFrame:
