@@ -57,6 +57,7 @@ def test_readings_follow_the_line_patterns(spark):
         (6, "2024-02-30 10:00:00.123456 bike: [INFO]: Ride - duration = 5.0; resistance = 3"),
         (7, "2024-01-14 10:00:00.12345 bike: [INFO]: Ride - duration = 5.0; resistance = 3\r"),
         (8, None),
+        (9, f"{ts(9)} bike: [INFO]: Telemetry - hrt = 99; rpm = 50; power = 0.0; power = 12.34567890"),
     ]
     got = {r.seq: r for r in Ln.extract_readings(logs_df(spark, lines)).collect()}
     assert 8 not in got
@@ -67,6 +68,7 @@ def test_readings_follow_the_line_patterns(spark):
     assert got[5].heart_rate == 90
     assert got[6].time is None and got[6].duration_secs == 5
     assert got[7].time is None
+    assert got[9].power is None   # only the number after the first label counts
     kinds = {r.seq: r.kind for r in Ln.classify_lines(logs_df(spark, lines)).collect()}
     assert kinds[5] == "other" and kinds[1] == "telemetry" and kinds[3] == "ride"
 

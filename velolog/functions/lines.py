@@ -29,8 +29,10 @@ RPM_LABEL = "rpm = "
 POWER_LABEL = "power = "
 PROFILE_LABEL = "data = "
 
-# Power: digits, any one character, then exactly eight digits.
-POWER_PATTERN = r"(?s)^([0-9]*.[0-9]{8})"
+# Power after the first "power = ": digits, any one character, then exactly
+# eight digits. The group is optional so that the first label always
+# matches: a number that only follows a later label is not read.
+POWER_PATTERN = r"(?s)power = ([0-9]*.[0-9]{8})?"
 # Profile JSON: from the brace right after the label to the last brace of the line.
 JSON_PATTERN = r"(?s)^(\{.*\})"
 
@@ -133,7 +135,7 @@ def power(log: str | Column) -> Column:
 
     A short value such as ``0.0`` does not match and is NULL.
     """
-    text = F.regexp_extract(after_first(log, POWER_LABEL), POWER_PATTERN, 1)
+    text = F.regexp_extract(_col(log), POWER_PATTERN, 1)
     return F.when(text != "", text).try_cast("decimal(18,8)")
 
 

@@ -77,7 +77,12 @@ def numbered_lines(
         bike_logs.where(log.contains(L.START_MARKER) | log.contains(L.END_MARKER)), flags, block_bits=block_bits
     )
     numbered = scan.assign_ride_numbers(
-        lines, F.col("_is_start"), F.col("_is_end"), bases if bases is not None else ride_bases(staged_logs), markers=markers
+        lines,
+        F.col("_is_start"),
+        F.col("_is_end"),
+        bases if bases is not None else ride_bases(staged_logs),
+        markers=markers,
+        blocks=scan.block_list(bike_logs, block_bits),
     )
     return numbered.drop("_is_start", "_is_end")
 

@@ -30,14 +30,19 @@ def with_block(df: DataFrame, block_bits: int) -> DataFrame:
     return df.withColumn(BLOCK, F.shiftright(F.col(ORDER), int(block_bits)))
 
 
-def _with_all_blocks(lines: DataFrame, summary: DataFrame) -> DataFrame:
-    """``summary`` plus a row of NULL values for each block of ``lines`` it lacks.
+def block_list(df: DataFrame, block_bits: int) -> DataFrame:
+    """The distinct (source_id, seq_block) pairs of ``df``.
 
-    ``lines`` is already partitioned by (source_id, seq_block), so listing
-    its blocks is a local aggregate without another shuffle of the lines.
+    Reads only the two key columns and combines map-side, so it costs a
+    small fraction of a scan of the lines themselves.
     """
+    return df.select(KEY, F.shiftright(F.col(ORDER), int(block_bits)).alias(BLOCK)).distinct()
+
+
+def _with_all_blocks(blocks: DataFrame, summary: DataFrame) -> DataFrame:
+    """``summary`` plus a row of NULL values for each block of ``blocks`` it lacks."""
     values = [c for c in summary.columns if c not in (KEY, BLOCK)]
-    empty = lines.select(KEY, BLOCK).distinct().select(
+    empty = blocks.select(
         KEY, BLOCK, *[F.lit(None).cast(summary.schema[c].dataType).alias(c) for c in values]
     )
     merged = summary.unionByName(empty).groupBy(KEY, BLOCK)
@@ -45,7 +50,10 @@ def _with_all_blocks(lines: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def running_last(
-    lines: DataFrame, values: dict[str, Column], sparse: DataFrame | None = None
+    lines: DataFrame,
+    values: dict[str, Column],
+    sparse: DataFrame | None = None,
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per name, the last non-NULL value of its expression at or before each line.
 
@@ -55,7 +63,9 @@ def running_last(
     ``sparse``, when given, holds just the lines that can carry a value (for
     example profile lines), with the same columns the expressions read. The
     block summary is then built from it, so the full line set is shuffled
-    once, for the in-block scan only.
+    once, for the in-block scan only. ``blocks`` (see ``block_list``) must
+    then list every block of ``lines``, so that blocks without a value line
+    still receive the values of earlier blocks.
     """
     names = list(values)
     staged = lines.select("*", *[values[n].alias(f"_v_{n}") for n in names])
@@ -76,7 +86,7 @@ def running_last(
         ]
     )
     if sparse is not None:
-        summary = _with_all_blocks(lines, summary)
+        summary = _with_all_blocks(blocks if blocks is not None else lines, summary)
     earlier = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         KEY,
@@ -97,6 +107,7 @@ def assign_ride_numbers(
     is_end: Column,
     bases: DataFrame | None = None,
     markers: DataFrame | None = None,
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``starts``, ``ride_no`` and ``base`` to every line of every stream.
 
@@ -115,7 +126,8 @@ def assign_ride_numbers(
 
     ``markers``, when given, holds just the distinct marker lines (with the
     columns ``is_start`` and ``is_end`` read); the block summary is built from
-    them, so the full line set is shuffled once.
+    them, so the full line set is shuffled once. ``blocks`` then lists every
+    block of ``lines`` (see ``block_list``).
     """
     staged = lines.select("*", is_start.cast("long").alias("_start"), is_end.alias("is_end"))
 
@@ -132,12 +144,13 @@ def assign_ride_numbers(
         marked = markers.select(
             KEY, BLOCK, ORDER, is_start.cast("long").alias("_start"), is_end.alias("is_end")
         ).withColumn("_ls", F.sum("_start").over(forward))
+    all_blocks = blocks
     blocks = marked.groupBy(KEY, BLOCK).agg(
         F.sum("_start").alias("_n"),
         F.min(F.when(F.col("is_end"), F.col("_ls"))).alias("_fe"),
     )
     if markers is not None:
-        blocks = _with_all_blocks(lines, blocks)
+        blocks = _with_all_blocks(all_blocks if all_blocks is not None else lines, blocks)
     before = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(KEY).orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
