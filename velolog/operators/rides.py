@@ -110,6 +110,42 @@ def ride_lines(
     )
 
 
+PARSED_FLAGS = ["_is_start", "_is_end"]
+PARSED_VALUES = ["time", "duration_secs", "heart_rate", "resistance", "rpm", "power", "user_id"]
+
+
+def parsed_line_columns(log: Column) -> dict[str, Column]:
+    """Marker flags, readings and profile user id of a line: all that ride
+    splitting and ride summaries read, so parsed lines can be kept instead of
+    the raw text."""
+    return {"_is_start": L.is_start_marker(log), "_is_end": L.is_end_marker(log), **line_values(log)}
+
+
+def rides_of_parsed_lines(
+    parsed: DataFrame, bases: DataFrame | None, *, block_bits: int = scan.DEFAULT_BLOCK_BITS
+) -> DataFrame:
+    """Completed ride lines (``ride_id, source_id, seq`` + values) of already
+    parsed lines, one row per ``(source_id, seq)``, with the columns of
+    ``parsed_line_columns``. ``bases`` may carry ``starts_before``."""
+    lines = scan.with_block(parsed, block_bits).repartition("source_id", scan.BLOCK)
+    markers = lines.where(F.col("_is_start") | F.col("_is_end"))
+    numbered = scan.assign_ride_numbers(
+        lines,
+        F.col("_is_start"),
+        F.col("_is_end"),
+        bases,
+        markers=markers,
+        blocks=scan.block_list(parsed, block_bits),
+    )
+    kept = numbered.where(~F.col("is_end") & (F.col("starts") > 0) & F.col("ride_no").isNotNull())
+    return kept.select(
+        ride_id(F.col("source_id"), F.col("base"), F.col("ride_no")).alias("ride_id"),
+        "source_id",
+        "seq",
+        *PARSED_VALUES,
+    )
+
+
 def assign_rides(
     bike_logs: DataFrame, staged_logs: DataFrame | None = None, *, block_bits: int = scan.DEFAULT_BLOCK_BITS
 ) -> DataFrame:

@@ -122,7 +122,9 @@ def assign_ride_numbers(
 
     ``bases`` (``source_id, base``, one row per source) gives the number the
     source's ride numbering resumes from; it is joined to the small block
-    summary rather than to the lines, and is 0 for sources it lacks.
+    summary rather than to the lines, and is 0 for sources it lacks. An
+    optional ``starts_before`` column counts start markers that precede
+    ``lines`` (when ``lines`` is the tail of a stream cut after an end marker).
 
     ``markers``, when given, holds just the distinct marker lines (with the
     columns ``is_start`` and ``is_end`` read); the block summary is built from
@@ -151,14 +153,19 @@ def assign_ride_numbers(
     )
     if markers is not None:
         blocks = _with_all_blocks(all_blocks if all_blocks is not None else lines, blocks)
+    if bases is not None:
+        prior = F.col("starts_before") if "starts_before" in bases.columns else F.lit(0).cast("long")
+        blocks = blocks.join(
+            bases.select(KEY, F.col("base").alias("_base"), prior.alias("_prior")), KEY, "left"
+        )
+    else:
+        blocks = blocks.withColumn("_base", F.lit(None).cast("long")).withColumn("_prior", F.lit(0).cast("long"))
     before = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(KEY).orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    blocks = blocks.withColumn(
+        "_off", F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.coalesce(F.col("_prior"), F.lit(0))
+    )
     blocks = blocks.withColumn("_next", F.min(F.col("_off") + F.col("_fe")).over(after))
-    if bases is not None:
-        blocks = blocks.join(bases.select(KEY, F.col("base").alias("_base")), KEY, "left")
-    else:
-        blocks = blocks.withColumn("_base", F.lit(None).cast("long"))
 
     joined = local.join(blocks.select(KEY, BLOCK, "_off", "_next", "_base"), [KEY, BLOCK], "inner")
     return joined.select(
