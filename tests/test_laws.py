@@ -142,5 +142,7 @@ def test_every_request_gets_an_answer(spark, medium):
     answers = batch.answer_api_requests(spark, medium)
     calls = read_table(spark, medium, "api_calls")
     assert answers.select("request_id").distinct().count() == calls.count()
-    lookups = batch.ride_lookups(spark, medium).count()
-    assert answers.where((F.col("route") == "ride") & (F.col("status") == 200)).count() == lookups
+    for route, job in [("ride", batch.ride_lookups), ("rider_rides", batch.rider_ride_lookups),
+                       ("rider", batch.rider_info_lookups), ("daily", batch.date_ride_lookups)]:
+        answered = answers.where((F.col("route") == route) & (F.col("status") == 200)).count()
+        assert answered == job(spark, medium).count(), route
