@@ -92,8 +92,12 @@ def test_deleting_a_days_last_ride_drops_its_partition(spark, small, tmp_path):
 def test_rider_merge_and_loads_add_nothing_on_rerun(spark, small, tmp_path):
     wh = str(tmp_path / "wh")
     W.bootstrap(spark, wh, small, [W.RIDES, W.USERS, W.STAGED])
-    added = loads.backfill_rides_and_riders_into(spark, small, wh).count()
-    assert added > 0
+    added_rows = compare.rows_of_spark(loads.backfill_rides_and_riders_into(spark, small, wh))
+    want = batch.summarize_rides(spark, small).join(read_table(spark, small, "rides").select("ride_id"), "ride_id", "left_anti")
+    assert added_rows and compare.diff(added_rows, compare.rows_of_spark(want)) is None
+    staged_now = W.read(spark, wh, W.STAGED).select("ride_id", "log", "source_id", "seq")
+    new_lines = batch.assign_rides(spark, small).join(want.select("ride_id").distinct(), "ride_id", "left_semi")
+    assert staged_now.count() == read_table(spark, small, "staged_logs").count() + new_lines.count()
     assert loads.backfill_rides_and_riders_into(spark, small, wh).count() == 0
     users = W.read(spark, wh, W.USERS)
     assert users.count() - users.select("user_id").distinct().count() == read_table(spark, small, "users").count() - read_table(spark, small, "users").select("user_id").distinct().count()

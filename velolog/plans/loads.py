@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velolog.functions import lines as L
+from velolog.functions import profiles as P
 from velolog.operators import lookups as Q
 from velolog.operators import monitoring as M
 from velolog.operators import reports as Rep
@@ -240,8 +242,11 @@ def promote_staged_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_rides_and_riders_into(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
     """Rebuild staging lines, ride rows and new riders from the whole raw log.
 
-    Ride numbering resumes from the warehouse's staging table. Only rides
-    the ride table lacks are written, so a rerun adds nothing.
+    Ride numbering resumes from the warehouse's staging table. The log is
+    split into rides once; the parsed ride lines (readings and profiles, not
+    the text) are materialised and feed the ride rows, the staged lines and
+    the new riders. Only rides the ride table lacks are written, so a rerun
+    adds nothing.
     """
     bike_logs = read_table(spark, data_dir, "bike_logs")
     # Numbering resumes after the staged rides that did not come from this
@@ -253,13 +258,18 @@ def backfill_rides_and_riders_into(spark: SparkSession, data_dir: str, warehouse
     deleted = deleted_ride_ids(spark, warehouse)
     if deleted is not None:
         loaded = loaded.unionByName(deleted)
-    lines = checkpointed(R.readings_of_rides(bike_logs, staged).join(loaded.distinct(), "ride_id", "left_anti"))
-    new_rows = checkpointed(R.summarize_lines(lines))
-    new_ids = new_rows.select("ride_id").distinct()
-    ride_logs = R.assign_rides(bike_logs, staged).join(new_ids, "ride_id", "left_semi")
+    log = F.col("log")
+    values = {**R.line_values(log), "profile": F.when(L.is_system(log), P.profile_struct(log))}
+    lines = checkpointed(R.ride_lines(bike_logs, staged, values))
+    new_rows = checkpointed(R.summarize_lines(lines.join(loaded.distinct(), "ride_id", "left_anti")))
+
+    new_lines = lines.select("ride_id", "source_id", "seq").join(new_rows.select("ride_id").distinct(), "ride_id", "left_semi")
+    texts = bike_logs.where(log.isNotNull()).groupBy("source_id", "seq").agg(F.any_value("log").alias("log"))
+    ride_logs = new_lines.join(texts, ["source_id", "seq"], "inner")
     tables.append(ride_logs.select(*STAGED_COLUMNS), W.location(warehouse, W.STAGED))
     W.append_rides(spark, warehouse, new_rows)
-    profiles = R.ride_profile_lines(bike_logs, staged)
+
+    profiles = lines.where(F.col("profile").isNotNull()).select("source_id", "seq", "time", "profile")
     fresh = R.new_riders(profiles, W.read(spark, warehouse, W.USERS), REPORT_DATE)
     merge_new_riders_into(spark, warehouse, fresh)
     return new_rows
