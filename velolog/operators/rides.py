@@ -268,19 +268,28 @@ def _complete(measures: DataFrame) -> DataFrame:
 def summarize_lines(lines: DataFrame) -> DataFrame:
     """One ride row per ride and distinct non-NULL profile user id; none if a measure is NULL.
 
-    The partials hold one row per (ride, rider) plus one for lines without a
-    rider; the ride's measures are merged over those few rows with a window,
-    so riders and measures come out of one chain without a self-join.
+    One grouped aggregate per ride, combined map-side, gives the measures and
+    the ride's set of rider ids (a handful at most), which is then exploded.
     """
-    partials = ride_rider_partials(lines)
-    ride = Window.partitionBy("ride_id", "source_id")
-    merged = partials.select(
-        "ride_id", "user_id", *[fn(c).over(ride).alias(c) for c, fn in _MERGES]
+    merged = lines.groupBy("ride_id", "source_id").agg(
+        F.min("time").alias("_t0"),
+        F.max("time").alias("_t1"),
+        F.max("duration_secs").alias("_dur"),
+        F.max("heart_rate").alias("_hr_max"),
+        F.min("heart_rate").alias("_hr_min"),
+        F.sum("heart_rate").alias("_hr_sum"),
+        F.count("heart_rate").alias("_hr"),
+        F.sum("resistance").alias("_res_sum"),
+        F.count("resistance").alias("_resistances"),
+        F.sum("rpm").alias("_rpm_sum"),
+        F.count("rpm").alias("_rpms"),
+        F.sum("power").alias("_power"),
+        F.collect_set("user_id").alias("_riders"),
     )
-    measures = _complete(_finish_measures(merged).where(F.col("user_id").isNotNull()))
+    measures = _complete(_finish_measures(merged))
     return measures.select(
         "ride_id",
-        "user_id",
+        F.explode("_riders").alias("user_id"),
         F.col("ride_start_time").alias("start_time"),
         F.col("ride_end_time").alias("end_time"),
         "total_duration",
