@@ -47,15 +47,28 @@ def distinct_lines(
     """
     df = bike_logs.where(F.col("log").isNotNull())
     keys = ["source_id", "seq"]
-    if block_bits is not None:
-        df = scan.with_block(df, block_bits)
-        keys = ["source_id", scan.BLOCK, "seq"]
-    projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()])
-    if block_bits is not None:
+    if block_bits is None:
+        projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()])
+        return projected.groupBy(*keys).agg(*[F.any_value(name).alias(name) for name in values])
+    df = scan.with_block(df, block_bits)
+    keys = ["source_id", scan.BLOCK, "seq"]
+    if _few_splits(df):
+        # Too few input splits to parse in parallel: shuffle the raw lines
+        # into their blocks first and parse after the shuffle.
+        df = df.repartition("source_id", scan.BLOCK)
+        projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()])
+    else:
+        # Parse in the scan's tasks; only derived columns cross the network.
+        projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()])
         projected = projected.repartition("source_id", scan.BLOCK)
     return projected.groupBy(*keys).agg(*[F.any_value(name).alias(name) for name in values])
 
 
+def _few_splits(df: DataFrame) -> bool:
+    """True when the input has fewer partitions than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def flag_columns(log: Column) -> dict[str, Column]:
     return {
         "is_new_ride": L.is_start_marker(log),
