@@ -46,21 +46,18 @@ def distinct_lines(
     ``velolog.operators.scan`` need, so they add no further shuffle.
     """
     df = bike_logs.where(F.col("log").isNotNull())
-    keys = ["source_id", "seq"]
     if block_bits is None:
-        projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()])
-        return projected.groupBy(*keys).agg(*[F.any_value(name).alias(name) for name in values])
-    df = scan.with_block(df, block_bits)
-    keys = ["source_id", scan.BLOCK, "seq"]
+        keys, layout = ["source_id", "seq"], ["source_id", "seq"]
+    else:
+        df = scan.with_block(df, block_bits)
+        keys, layout = ["source_id", scan.BLOCK, "seq"], ["source_id", scan.BLOCK]
     if _few_splits(df):
         # Too few input splits to parse in parallel: shuffle the raw lines
-        # into their blocks first and parse after the shuffle.
-        df = df.repartition("source_id", scan.BLOCK)
-        projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()])
+        # into their final layout first and parse after the shuffle.
+        projected = df.repartition(*layout).select(*keys, *[expr.alias(name) for name, expr in values.items()])
     else:
         # Parse in the scan's tasks; only derived columns cross the network.
-        projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()])
-        projected = projected.repartition("source_id", scan.BLOCK)
+        projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()]).repartition(*layout)
     return projected.groupBy(*keys).agg(*[F.any_value(name).alias(name) for name in values])
 
 
