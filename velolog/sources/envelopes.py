@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _with_reason(envelopes: DataFrame) -> DataFrame:
+def with_decode_reason(envelopes: DataFrame) -> DataFrame:
     value = F.col("value")
     text = value.cast("string")
     parsed = F.try_parse_json(text)
@@ -37,7 +37,7 @@ def _with_reason(envelopes: DataFrame) -> DataFrame:
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Log lines keyed by stream and position: ``source_id, seq, log, broker_time``."""
-    decoded = _with_reason(envelopes).where(F.col("reason").isNull())
+    decoded = with_decode_reason(envelopes).where(F.col("reason").isNull())
     one = decoded.groupBy("partition", "offset").agg(
         F.any_value("log").alias("log"), F.any_value("timestamp").alias("broker_time")
     )
@@ -48,7 +48,7 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
 
 def quarantine_envelopes(envelopes: DataFrame) -> DataFrame:
     """Every distinct record that does not decode, with the first failing check."""
-    bad = _with_reason(envelopes).where(F.col("reason").isNotNull())
+    bad = with_decode_reason(envelopes).where(F.col("reason").isNotNull())
     return bad.groupBy("partition", "offset").agg(
         F.any_value("reason").alias("reason"), F.any_value("value").alias("raw_value")
     )
