@@ -180,13 +180,9 @@ def readings_of_staged(staged_logs: DataFrame) -> DataFrame:
     return lines.select("ride_id", "source_id", "seq", *[v.alias(k) for k, v in values.items()])
 
 
-def ride_rider_partials(lines: DataFrame) -> DataFrame:
-    """Mergeable partial measures per (ride, line user id); NULL user ids form one group.
-
-    Both the ride measures and the ride's riders are derived from this one
-    aggregate, so the ride lines are scanned and shuffled once.
-    """
-    return lines.groupBy("ride_id", "source_id", "user_id").agg(
+def _ride_aggregates() -> list[Column]:
+    """Aggregates over a ride's lines from which its measures are finished."""
+    return [
         F.min("time").alias("_t0"),
         F.max("time").alias("_t1"),
         F.max("duration_secs").alias("_dur"),
@@ -199,35 +195,13 @@ def ride_rider_partials(lines: DataFrame) -> DataFrame:
         F.sum("rpm").alias("_rpm_sum"),
         F.count("rpm").alias("_rpms"),
         F.sum("power").alias("_power"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.count("duration_secs").alias("_durations"),
-        F.count("time").alias("_times"),
-    )
+    ]
 
 
 def _floor_mean(total: str, count: str) -> Column:
     return F.when(F.col(count) > 0, F.floor(F.col(total) / F.col(count))).cast("long")
 
 
-_MERGES = [
-    ("_t0", F.min),
-    ("_t1", F.max),
-    ("_dur", F.max),
-    ("_hr_max", F.max),
-    ("_hr_min", F.min),
-    ("_hr_sum", F.sum),
-    ("_hr", F.sum),
-    ("_res_sum", F.sum),
-    ("_resistances", F.sum),
-    ("_rpm_sum", F.sum),
-    ("_rpms", F.sum),
-    ("_power", F.sum),
-    ("line_count", F.sum),
-    ("_durations", F.sum),
-    ("_times", F.sum),
-]
-
-
 def _finish_measures(df: DataFrame) -> DataFrame:
     """Turn merged partials into the output measures (other columns kept)."""
     kilojoules = F.bround(F.coalesce(F.col("_power"), F.lit(0).cast("decimal(28,8)")) / F.lit(1000), 2)
@@ -252,8 +226,12 @@ def ride_measures(lines: DataFrame) -> DataFrame:
     A measure with no values is NULL, except energy, which is 0. Means of
     whole numbers are truncated.
     """
-    merged = ride_rider_partials(lines).groupBy("ride_id", "source_id").agg(
-        *[fn(c).alias(c) for c, fn in _MERGES], F.count("user_id").alias("_riders")
+    merged = lines.groupBy("ride_id", "source_id").agg(
+        *_ride_aggregates(),
+        F.count(F.lit(1)).alias("line_count"),
+        F.count("duration_secs").alias("_durations"),
+        F.count("time").alias("_times"),
+        F.count("user_id").alias("_riders"),
     )
     return _finish_measures(merged)
 
@@ -271,21 +249,7 @@ def summarize_lines(lines: DataFrame) -> DataFrame:
     One grouped aggregate per ride, combined map-side, gives the measures and
     the ride's set of rider ids (a handful at most), which is then exploded.
     """
-    merged = lines.groupBy("ride_id", "source_id").agg(
-        F.min("time").alias("_t0"),
-        F.max("time").alias("_t1"),
-        F.max("duration_secs").alias("_dur"),
-        F.max("heart_rate").alias("_hr_max"),
-        F.min("heart_rate").alias("_hr_min"),
-        F.sum("heart_rate").alias("_hr_sum"),
-        F.count("heart_rate").alias("_hr"),
-        F.sum("resistance").alias("_res_sum"),
-        F.count("resistance").alias("_resistances"),
-        F.sum("rpm").alias("_rpm_sum"),
-        F.count("rpm").alias("_rpms"),
-        F.sum("power").alias("_power"),
-        F.collect_set("user_id").alias("_riders"),
-    )
+    merged = lines.groupBy("ride_id", "source_id").agg(*_ride_aggregates(), F.collect_set("user_id").alias("_riders"))
     measures = _complete(_finish_measures(merged))
     return measures.select(
         "ride_id",
