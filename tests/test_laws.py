@@ -150,3 +150,20 @@ def test_every_request_gets_an_answer(spark, medium):
                        ("rider", batch.rider_info_lookups), ("daily", batch.date_ride_lookups)]:
         answered = answers.where((F.col("route") == route) & (F.col("status") == 200)).count()
         assert answered == job(spark, medium).count(), route
+
+
+def test_sql_over_registered_views_binds_parameters(spark, small, tmp_path):
+    from velolog.sources import tables
+
+    tables.register_views(spark, small, ["rides"])
+    one = tables.run_sql(spark, "SELECT count(*) AS n FROM rides WHERE user_id = :uid", {"uid": 1000}).first().n
+    assert one == read_table(spark, small, "rides").where(F.col("user_id") == 1000).count()
+    target = str(tmp_path / "t")
+    df = read_table(spark, small, "users")
+    tables.write_table(df, target, "append")
+    tables.write_table(df, target, "ignore")
+    assert spark.read.parquet(target).count() == df.count()
+    tables.write_table(df, target, "replace")
+    assert spark.read.parquet(target).count() == df.count()
+    with pytest.raises(Exception):
+        tables.write_table(df, target, "fail")

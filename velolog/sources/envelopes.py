@@ -8,7 +8,7 @@ JSON string from other JSON values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -57,3 +57,29 @@ def quarantine_envelopes(envelopes: DataFrame) -> DataFrame:
 def envelope_lines(decoded: DataFrame) -> DataFrame:
     """Decoded lines in the shape of the landing table (``received_at`` = broker time)."""
     return decoded.select("source_id", "seq", "log", F.col("broker_time").alias("received_at"))
+
+
+def read_topic(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    *,
+    starting_offsets: str = "earliest",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The log topic as a stream of broker records (Spark's Kafka source).
+
+    The records have exactly the envelope columns, so ``decode_envelopes``
+    and the streaming jobs take them as they are. ``options`` passes client
+    settings such as ``kafka.security.protocol`` and ``kafka.sasl.mechanism``.
+    Needs the Kafka connector package on the cluster.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()

@@ -40,6 +40,33 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, n) for n in names]
 
 
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the input tables of ``data_dir`` as temporary views under their names."""
+    names = names or list(INPUT_SCHEMAS)
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return names
+
+
+def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
+    """Run a SQL query over registered views, with named parameters (``:name``)
+    bound as typed values instead of being pasted into the text."""
+    return spark.sql(query, args=args or None)
+
+
+# How an existing table is treated when writing: add rows, replace it, fail,
+# or leave it as it is (create only when missing).
+WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists", "ignore": "ignore"}
+
+
+def write_table(df: DataFrame, location: str, if_exists: str = "append", partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as a Parquet table; ``if_exists`` is one of ``WRITE_MODES``."""
+    writer = df.write.mode(WRITE_MODES[if_exists])
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(location)
+
+
 def append(df: DataFrame, location: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a Parquet table, creating it when missing."""
     writer = df.write.mode("append")
