@@ -12,6 +12,12 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+# Streaming jobs whose final result over the whole input equals a batch job's.
+SAME_RESULT = {
+    "stream_rides_from_logs": "summarize_rides",
+    "stream_heart_rate_alerts": "alert_outbox",
+    "stream_live_bike_state": "bike_live_status",
+}
 LINES_FRAGMENT = "{lines}"
 
 
@@ -21,11 +27,12 @@ def _fragment() -> str:
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+    files = [p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_")]
+    return sorted(files + list(SAME_RESULT))
 
 
 def reference_sql(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    text = (SQL_DIR / f"{SAME_RESULT.get(name, name)}.sql").read_text()
     return text.replace(LINES_FRAGMENT, _fragment())
 
 
