@@ -4,7 +4,9 @@ Each ``sql/<job>.sql`` runs over views named after the input tables and
 returns the rows the job of the same name returns, computed by the most
 direct formulation: whole-stream window functions, an as-of join and plain
 aggregates. Tests run both and compare the results. ``{lines}`` in a file
-stands for the shared line-parsing fragment ``sql/_lines.sql``.
+stands for the shared line-parsing fragment ``sql/_lines.sql`` over
+``bike_logs``; ``{topic_lines}`` and ``{pending_staged_lines}`` stand for the
+same fragment over decoded topic records and pending staged lines.
 """
 
 from __future__ import annotations
@@ -19,11 +21,29 @@ SAME_RESULT = {
     "stream_live_bike_state": "bike_live_status",
 }
 LINES_FRAGMENT = "{lines}"
+# The same parsing over other line sources: decoded topic records, and the
+# staged lines of rides the ride table lacks (which keep their ride_id).
+LINE_SOURCES = {
+    "{topic_lines}": """lines AS (
+    SELECT DISTINCT CAST("partition" AS BIGINT) AS source_id, "offset" AS seq, json_extract_string(text, '$.log') AS log
+    FROM (SELECT "partition", "offset", value, try(decode(value)) AS text FROM log_envelopes)
+    WHERE value IS NOT NULL AND text IS NOT NULL AND json_valid(text) AND json_type(text) = 'OBJECT'
+      AND json_type(text, '$.log') = 'VARCHAR'
+),""",
+    "{pending_staged_lines}": """lines AS (
+    SELECT DISTINCT ride_id, source_id, seq, log FROM staged_logs
+    WHERE ride_id NOT IN (SELECT ride_id FROM rides)
+),""",
+}
 
 
-def _fragment() -> str:
+def _fragment(lines_source: str | None = None) -> str:
     text = (SQL_DIR / "_lines.sql").read_text()
-    return "\n".join(line for line in text.splitlines() if not line.startswith("-- fragment"))
+    text = "\n".join(line for line in text.splitlines() if not line.startswith("-- fragment"))
+    if lines_source is None:
+        return text
+    first_cte_end = text.index("),\n") + 3
+    return lines_source + "\n" + text[first_cte_end:]
 
 
 def names() -> list[str]:
@@ -33,6 +53,8 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{SAME_RESULT.get(name, name)}.sql").read_text()
+    for placeholder, source in LINE_SOURCES.items():
+        text = text.replace(placeholder, _fragment(source))
     return text.replace(LINES_FRAGMENT, _fragment())
 
 
