@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from velolog import schemas
 from velolog.functions import calendar as C
-from velolog.functions import lines as L
 from velolog.operators import lines as Ln
 from velolog.operators import monitoring as M
 from velolog.operators import reports as Rep

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 import compare
 from velolog.operators import lookups as Q
-from velolog.operators import ride_table as RT
 from velolog.operators import rides as R
 from velolog.plans import batch, loads
 from velolog.schemas import RIDE_COLUMNS

@@ -24,7 +24,6 @@ from velolog.operators import lookups as Q
 from velolog.operators import monitoring as M
 from velolog.operators import reports as Rep
 from velolog.operators import ride_table as RT
-from velolog.operators import riders as U
 from velolog.operators import rides as R
 from velolog.plans.batch import REPORT_DATE, REPORT_INSTANT
 from velolog.schemas import RIDE_COLUMNS, STAGED_COLUMNS, USER_COLUMNS
