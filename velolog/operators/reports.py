@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from velolog.functions import calendar as C
 from velolog.functions import numeric as N
 from velolog.schemas import RIDE_COLUMNS
+from velolog.session import checkpointed
 
 DEFAULT_AS_OF = dt.datetime(2024, 1, 15)
 REPORT_HOURS = 24
@@ -137,8 +138,12 @@ def _figure(df: DataFrame, section: str, key, metric: str, value: str) -> DataFr
 
 
 def daily_report(rides: DataFrame, users: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """All daily report figures at ``as_of`` as (section, key, metric, value)."""
-    window = rides_in_window(rides, REPORT_HOURS, as_of)
+    """All daily report figures at ``as_of`` as (section, key, metric, value).
+
+    The window's ride rows are materialised once, so every figure is computed
+    from the same rows and the ride table is scanned once.
+    """
+    window = checkpointed(rides_in_window(rides, REPORT_HOURS, as_of))
     averages = rider_averages(window, users)
     parts = [
         _figure(ride_count(window), "headline", "all", "number_of_rides", "number_of_rides"),
@@ -157,8 +162,11 @@ def daily_report(rides: DataFrame, users: DataFrame, as_of: dt.datetime = DEFAUL
 def recent_rides_dashboard(
     rides: DataFrame, users: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, hours: int = DASHBOARD_HOURS
 ) -> DataFrame:
-    """The dashboard figures for the trailing ``hours`` as (section, key, metric, value)."""
-    recent = recent_rides(rides_in_window(rides, hours, as_of), users)
+    """The dashboard figures for the trailing ``hours`` as (section, key, metric, value).
+
+    The window's ride-rider rows are materialised once and feed every figure.
+    """
+    recent = checkpointed(recent_rides(rides_in_window(rides, hours, as_of), users))
     totals = power_totals(recent)
     parts = [
         _figure(rides_by_gender(recent), "gender", F.col("gender"), "ride_count", "ride_count"),
