@@ -232,6 +232,7 @@ def ride_measures(lines: DataFrame) -> DataFrame:
         F.count("duration_secs").alias("_durations"),
         F.count("time").alias("_times"),
         F.count("user_id").alias("_riders"),
+        F.max("seq").alias("_last_seq"),
     )
     return _finish_measures(merged)
 
@@ -282,27 +283,16 @@ def ride_line_stats(
 ) -> DataFrame:
     """Every completed-ride line with its readings and its ride's measures.
 
-    The lines are shuffled once by ride and the measures are window
-    aggregates over the ride, so the line set is not read a second time.
+    The measures are a grouped aggregate, combined map-side, so a ride of any
+    length (lost end markers can merge many) is summed in pieces; they are
+    joined back by ride id, and adaptive execution splits an oversized ride's
+    lines over several tasks in that join.
     """
     lines = readings_of_rides(bike_logs, staged_logs, block_bits=block_bits)
-    ride = Window.partitionBy("ride_id")
-    merged = lines.select(
-        "*",
-        F.min("time").over(ride).alias("_t0"),
-        F.max("time").over(ride).alias("_t1"),
-        F.max("duration_secs").over(ride).alias("_dur"),
-        F.max("heart_rate").over(ride).alias("_hr_max"),
-        F.min("heart_rate").over(ride).alias("_hr_min"),
-        F.sum("heart_rate").over(ride).alias("_hr_sum"),
-        F.count("heart_rate").over(ride).alias("_hr"),
-        F.sum("resistance").over(ride).alias("_res_sum"),
-        F.count("resistance").over(ride).alias("_resistances"),
-        F.sum("rpm").over(ride).alias("_rpm_sum"),
-        F.count("rpm").over(ride).alias("_rpms"),
-        F.sum("power").over(ride).alias("_power"),
+    measures = ride_measures(lines).select("ride_id", *MEASURES)
+    return lines.join(measures, "ride_id", "inner").select(
+        "source_id", "seq", "ride_id", "user_id", *LINE_READINGS, *MEASURES
     )
-    return _finish_measures(merged).select("source_id", "seq", "ride_id", "user_id", *LINE_READINGS, *MEASURES)
 
 
 def ride_closed_events(rides_lines: DataFrame) -> DataFrame:
