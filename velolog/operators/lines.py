@@ -51,14 +51,18 @@ def distinct_lines(
     else:
         df = scan.with_block(df, block_bits)
         keys, layout = ["source_id", scan.BLOCK, "seq"], ["source_id", scan.BLOCK]
+    one_row = [F.any_value(name).alias(name) for name in values]
     if _few_splits(df):
         # Too few input splits to parse in parallel: shuffle the raw lines
         # into their final layout first and parse after the shuffle.
         projected = df.repartition(*layout).select(*keys, *[expr.alias(name) for name, expr in values.items()])
-    else:
-        # Parse in the scan's tasks; only derived columns cross the network.
-        projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()]).repartition(*layout)
-    return projected.groupBy(*keys).agg(*[F.any_value(name).alias(name) for name in values])
+        return projected.groupBy(*keys).agg(*one_row)
+    # Parse in the scan's tasks; only derived columns cross the network.
+    # Copies of a line are combined map-side before the shuffle, so even a
+    # line landed a huge number of times costs one row per input split.
+    projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()])
+    deduped = projected.groupBy(*keys).agg(*one_row)
+    return deduped if block_bits is None else deduped.repartition(*layout)
 
 
 def _few_splits(df: DataFrame) -> bool:
