@@ -66,7 +66,14 @@ def distinct_lines(
 
 
 def _few_splits(df: DataFrame) -> bool:
-    """True when the input has fewer partitions than the cluster has cores."""
+    """True when the input is a plain scan with fewer splits than the cluster has cores.
+
+    An input whose plan already shuffles (adaptive execution wraps it) is not
+    asked, since counting its partitions would run that shuffle early.
+    """
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return False
     return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
