@@ -50,12 +50,28 @@ def test_results_do_not_depend_on_input_partitioning(spark, small):
 
 
 def test_ride_line_stats_projects_to_summaries(spark, small):
-    stats = batch.ride_line_stats(spark, small)
-    projected = stats.select(
-        "ride_id", "user_id", F.col("ride_start_time").alias("start_time"), F.col("ride_end_time").alias("end_time"),
-        *RIDE_COLUMNS[4:]
-    ).dropna().distinct()
-    assert compare.diff(_rows(projected), _rows(batch.summarize_rides(spark, small))) is None
+    finalized = R.finalize_rides(batch.ride_line_stats(spark, small))
+    assert compare.diff(_rows(finalized), _rows(batch.summarize_rides(spark, small))) is None
+
+
+def test_single_value_lookups_agree_with_request_answers(spark, small):
+    import datetime as dt
+
+    rides = read_table(spark, small, "rides")
+    some = rides.orderBy("ride_id").first()
+    assert Q.ride_by_id(rides, some.ride_id).count() == rides.where(F.col("ride_id") == some.ride_id).count()
+    assert Q.rides_for_rider(rides, some.user_id).count() == rides.where(F.col("user_id") == some.user_id).count()
+    day = some.start_time.date()
+    by_text = [r.ride_id for r in Q.rides_on_day(rides, f"{day.day}-{day.month}-{day.year}").collect()]
+    assert by_text == sorted(by_text) and by_text == [r.ride_id for r in Q.rides_on_day(rides, day).collect()]
+    assert Q.rides_today(rides, dt.datetime(day.year, day.month, day.day, 23)).count() == len(by_text)
+    with pytest.raises(ValueError):
+        Q.rides_on_day(rides, "31-02-2024")
+    with pytest.raises(ValueError):
+        Q.rides_on_day(rides, "2024-01-15")
+    users = read_table(spark, small, "users")
+    one = _rows(Q.rider_summary(rides, users, some.user_id))
+    assert sorted(one, key=str) == sorted((r for r in _rows(Q.rider_summary(rides, users)) if r[0] == some.user_id), key=str)
 
 
 def test_upsert_and_deletion_are_idempotent(spark, small, tmp_path):

@@ -295,6 +295,20 @@ def ride_line_stats(
     )
 
 
+def finalize_rides(ride_stats: DataFrame) -> DataFrame:
+    """Ride rows from per-line ride measures: project to the ride columns, drop
+    rows with any NULL (lines without a rider, rides missing a measure) and
+    repeats. Equals ``summarize_rides`` on the same lines."""
+    projected = ride_stats.select(
+        "ride_id",
+        "user_id",
+        F.col("ride_start_time").alias("start_time"),
+        F.col("ride_end_time").alias("end_time"),
+        *MEASURES[2:],
+    )
+    return projected.dropna().distinct()
+
+
 def ride_closed_events(rides_lines: DataFrame) -> DataFrame:
     """One event per completed ride with its number of stored lines."""
     return rides_lines.groupBy("ride_id", "source_id").agg(F.count(F.lit(1)).alias("line_count"))
