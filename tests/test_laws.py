@@ -182,3 +182,13 @@ def test_sql_over_registered_views_binds_parameters(spark, small, tmp_path):
     assert spark.read.parquet(target).count() == df.count()
     with pytest.raises(Exception):
         tables.write_table(df, target, "fail")
+
+
+def test_scheduled_daily_report_writes_its_partition(spark, small, tmp_path):
+    from velolog.plans import scheduled
+
+    wh = str(tmp_path / "wh")
+    assert scheduled.daily_report_main(["--data", small, "--warehouse", wh, "--any-day"]) == 0
+    written = spark.read.parquet(f"{wh}/{W.DAILY_REPORTS}")
+    assert written.select("as_of").distinct().count() == 1
+    assert written.where((F.col("section") == "age_band")).count() == 5

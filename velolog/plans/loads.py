@@ -188,6 +188,10 @@ def export_riders_json(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------------
 
 
+# Report partitions are named by the report instant in this compact form.
+REPORT_STAMP = "%Y%m%dT%H%M%S"
+
+
 def daily_report_into(
     spark: SparkSession, data_dir: str, warehouse: str, as_of: dt.datetime | None = None
 ) -> DataFrame:
@@ -197,10 +201,9 @@ def daily_report_into(
     if as_of is None:
         as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     report = Rep.daily_report(read_table(spark, data_dir, "rides"), read_table(spark, data_dir, "users"), as_of)
-    stamped = report.withColumn("as_of", F.lit(as_of.strftime("%Y-%m-%dT%H:%M:%S")))
-    tables.replace_partitions(stamped, W.location(warehouse, W.DAILY_REPORTS), ["as_of"])
-    written = W.read(spark, warehouse, W.DAILY_REPORTS)
-    return written.where(F.col("as_of").cast("string") == as_of.strftime("%Y-%m-%dT%H:%M:%S")).select(
+    stamp = as_of.strftime(REPORT_STAMP)
+    tables.replace_partitions(report.withColumn("as_of", F.lit(stamp)), W.location(warehouse, W.DAILY_REPORTS), ["as_of"])
+    return spark.read.parquet(f"{W.location(warehouse, W.DAILY_REPORTS)}/as_of={stamp}").select(
         "section", "key", "metric", "value"
     )
 
