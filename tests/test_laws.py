@@ -192,3 +192,12 @@ def test_scheduled_daily_report_writes_its_partition(spark, small, tmp_path):
     written = spark.read.parquet(f"{wh}/{W.DAILY_REPORTS}")
     assert written.select("as_of").distinct().count() == 1
     assert written.where((F.col("section") == "age_band")).count() == 5
+
+
+def test_live_card_is_the_last_row_of_the_history(spark, odd):
+    from pyspark.sql import Window
+
+    hist = batch.live_state_history(spark, odd)
+    last = hist.withColumn("_r", F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("seq"))))
+    last = last.where("_r = 1").drop("_r").withColumnRenamed("seq", "last_seq")
+    assert compare.diff(_rows(last), _rows(batch.bike_live_status(spark, odd))) is None
