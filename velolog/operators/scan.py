@@ -6,11 +6,13 @@ window functions partitioned by ``source_id`` alone, which puts every line of a
 bike into one task; one showroom bike can hold a large share of all lines.
 
 Here each stream is cut into seq blocks (``seq >> block_bits``). The window runs
-inside ``(source_id, seq_block)``, so no task holds more than one block, and a
-small per-block summary carries values from earlier blocks. The summary has one
-row per block, so it is a small fraction of the lines; the join back to the
-lines is left to adaptive execution, which broadcasts it only when its measured
-size is below the broadcast threshold.
+inside ``(source_id, seq_block)``, so no window partition holds more than one
+block of 2^block_bits positions and a busy bike's blocks spread over many
+tasks. A per-block summary, one row per block, carries values from earlier
+blocks: its own window runs per bike over block rows only (a bike's line
+count / 65,536 rows). The join of the summary back to the lines is left to
+adaptive execution, which broadcasts it only when its measured size is below
+the broadcast threshold.
 """
 
 from __future__ import annotations
