@@ -201,3 +201,25 @@ def test_live_card_is_the_last_row_of_the_history(spark, odd):
     last = hist.withColumn("_r", F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("seq"))))
     last = last.where("_r = 1").drop("_r").withColumnRenamed("seq", "last_seq")
     assert compare.diff(_rows(last), _rows(batch.bike_live_status(spark, odd))) is None
+
+
+def test_parse_placement_gives_the_same_rows(spark, odd):
+    """Lines are parsed after the shuffle for inputs with few splits and
+    before it otherwise; both plans give the same rows."""
+    from velolog.operators import lines as Ln
+
+    def logs():
+        return read_table(spark, odd, "bike_logs")
+
+    few = [_rows(batch.summarize_rides(spark, odd)), _rows(batch.live_state_history(spark, odd))]
+    assert Ln._few_splits(logs())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        assert not Ln._few_splits(logs())
+        many = [_rows(batch.summarize_rides(spark, odd)), _rows(batch.live_state_history(spark, odd))]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    for a, b in zip(few, many):
+        assert compare.diff(a, b) is None
