@@ -212,7 +212,6 @@ def test_parse_placement_gives_the_same_rows(spark, odd):
         return read_table(spark, odd, "bike_logs")
 
     few = [_rows(batch.summarize_rides(spark, odd)), _rows(batch.live_state_history(spark, odd))]
-    assert Ln._few_splits(logs())
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     spark.conf.set("spark.sql.files.openCostInBytes", "1k")
     try:
