@@ -226,7 +226,8 @@ def ride_measures(lines: DataFrame) -> DataFrame:
     A measure with no values is NULL, except energy, which is 0. Means of
     whole numbers are truncated.
     """
-    merged = lines.groupBy("ride_id", "source_id").agg(
+    merged = lines.groupBy("ride_id").agg(
+        F.min("source_id").alias("source_id"),
         *_ride_aggregates(),
         F.count(F.lit(1)).alias("line_count"),
         F.count("duration_secs").alias("_durations"),
@@ -250,7 +251,7 @@ def summarize_lines(lines: DataFrame) -> DataFrame:
     One grouped aggregate per ride, combined map-side, gives the measures and
     the ride's set of rider ids (a handful at most), which is then exploded.
     """
-    merged = lines.groupBy("ride_id", "source_id").agg(*_ride_aggregates(), F.collect_set("user_id").alias("_riders"))
+    merged = lines.groupBy("ride_id").agg(*_ride_aggregates(), F.collect_set("user_id").alias("_riders"))
     measures = _complete(_finish_measures(merged))
     return measures.select(
         "ride_id",
