@@ -13,6 +13,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from operator import itemgetter
 
 import pyarrow as pa
 import regex
@@ -52,19 +53,17 @@ class Vocabulary:
     def merged(self, symbols: list[str]) -> list[str]:
         """``symbols`` after all merges: in each pass, the pair of the lowest rank wherever it stands."""
         ranks, never = self.ranks, len(self.ranks)
-        while len(symbols) > 1:
-            found = [ranks.get(pair, never) for pair in zip(symbols, symbols[1:])]
-            if (best := min(found)) == never:
-                break
-            joined, i, last = [], 0, len(found)
-            while i <= last:
-                if i < last and found[i] == best:
-                    joined.append(symbols[i] + symbols[i + 1])
-                    i += 2
-                else:
-                    joined.append(symbols[i])
-                    i += 1
-            symbols = joined
+        found = [ranks.get(pair, never) for pair in zip(symbols, symbols[1:])]
+        while found and (best := min(found)) < never:
+            i = found.index(best)
+            while i >= 0:
+                symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+                del found[i]
+                if i:
+                    found[i - 1] = ranks.get((symbols[i - 1], symbols[i]), never)
+                if i < len(found):
+                    found[i] = ranks.get((symbols[i], symbols[i + 1]), never)
+                i = found.index(best, i) if best in found[i:] else -1
         return symbols
 
     def encode_word(self, word: str) -> list[int]:
@@ -78,24 +77,32 @@ class Vocabulary:
         ]
 
 
-class Coder:
-    """Encodes and decodes texts; keeps the ids of up to ``most`` words it has met."""
+class Words(dict):
+    """For each word met: number of tokens, their ids and their decoded form, both joined by spaces.
+
+    It starts anew when it holds ``most`` words, about 200 MB.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, most: int = 200_000):
+    def __init__(self, vocabulary: Vocabulary, most: int):
+        super().__init__()
         self.vocabulary, self.most = vocabulary, most
-        self.known: dict[str, tuple[int, str, str]] = {}
-
-    def word(self, word: str) -> tuple[int, str, str]:
-        """Number of tokens, their ids and their decoded form, each joined by spaces."""
-        if (found := self.known.get(word)) is None:
-            ids = self.vocabulary.encode_word(word)
-            found = len(ids), " ".join(map(str, ids)), " ".join(self.vocabulary.tokens[i] for i in ids)
-            if len(word) <= 64:
-                if len(self.known) >= self.most:
-                    self.known.clear()
-                self.known[word] = found
+
+    def __missing__(self, word: str) -> tuple[int, str, str]:
+        ids = self.vocabulary.encode_word(word)
+        found = len(ids), " ".join(map(str, ids)), " ".join(map(self.vocabulary.tokens.__getitem__, ids))
+        if len(word) <= 64:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = found
         return found
 
+
+class Coder:
+    """Encodes and decodes texts, remembering words."""
+
+    def __init__(self, vocabulary: Vocabulary, most: int = 600_000):
+        self.vocabulary, self.words = vocabulary, Words(vocabulary, most)
+
     def code(self, text: str | None) -> tuple[int, str, str]:
         """Number of tokens, ids joined by spaces, and the text decoded from the ids."""
         vocabulary, found = self.vocabulary, []
@@ -105,8 +112,8 @@ class Coder:
             elif part:
                 # Capital sigma first: the vocabulary knows no final form, which lower() would choose.
                 plain = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
-                found.extend(map(self.word, vocabulary.word.findall(plain)))
-        return sum(f[0] for f in found), " ".join(f[1] for f in found), " ".join(f[2] for f in found)
+                found.extend(map(self.words.__getitem__, vocabulary.word.findall(plain)))
+        return sum(map(itemgetter(0), found)), " ".join(map(itemgetter(1), found)), " ".join(map(itemgetter(2), found))
 
 
 @cache

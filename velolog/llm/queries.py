@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolog.llm import bpe, html_text, language, mixing, quality, sharding
+from velolog.llm import bpe, html_text, language, licences, mixing, neighbours, quality, sharding
 from velolog.llm.storage import read_corpus
 
 
@@ -36,3 +36,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's encoded and decoded text."""
     return bpe.encode_documents(read_corpus(spark, data_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or granted in each document."""
+    return licences.scan(read_corpus(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth embedding."""
+    return neighbours.nearest_embeddings(read_corpus(spark, data_dir, "embeddings"))
