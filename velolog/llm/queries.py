@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolog.llm import bpe, html_text, language, licences, mixing, neighbours, quality, sharding
+from velolog.llm import bpe, html_text, language, licences, mixing, near_duplicates, neighbours, quality, sharding
 from velolog.llm.storage import read_corpus
 
 
@@ -46,3 +46,8 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth embedding."""
     return neighbours.nearest_embeddings(read_corpus(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to."""
+    return near_duplicates.near_duplicates(read_corpus(spark, data_dir, "documents"))
