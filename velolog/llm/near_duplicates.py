@@ -26,7 +26,6 @@ from velolog.llm.graph import components
 from velolog.llm.storage import stored
 
 WORDS = 5
-SKETCH_BITS = 1024
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) | 1 for i in range(WORDS)], dtype=np.uint64)
 
 
@@ -56,13 +55,18 @@ def set_id(own: np.ndarray) -> int:
 
 
 def sketch(own: np.ndarray) -> np.ndarray:
-    """Bit i is the parity of the shingles that fall on i."""
-    odd = np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """Parities of the shingles that fall on each bit, as whole numbers.
+
+    Sets of a size band have sketches of equal length: a power of two, at least
+    64 bits and one for each shingle.
+    """
+    bits = max(64, 1 << (len(own) - 1).bit_length())
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and id of each document's set; each batch's first row also lists its frequent shingles."""
+    """Size, id and sketch of each document's set; each batch's first row also lists its frequent shingles."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -75,10 +79,11 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+                pa.array([sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 pa.array([values[often].view(np.int64), *rest], pa.list_(pa.int64())),
                 pa.array([counts[often], *rest], pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "set", "often", "counts"],
+            ["doc_id", "n_shingles", "set", "sketch", "often", "counts"],
         )
 
 
@@ -113,34 +118,36 @@ def first_shingles(frequent: np.ndarray, least: int):
     return run
 
 
-def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's set, its size, parity sketch and shingles."""
+def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's set and its shingles."""
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             sets = [s for text in batch.column(0).slice(start, 500) if len(s := shingles(text.as_py()))]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([set_id(s) for s in sets], pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
-                ],
-                ["set", "n", "sketch", "shingles"],
-            )
+            names, values = pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([names, values], ["set", "shingles"])
 
 
 def possible(least: int) -> Column:
     """Whether sets ``a`` and ``b`` can reach the similarity, by their sizes and sketches."""
-    both = F.col("a.n") + F.col("b.n")
-    apart = F.aggregate(
-        F.zip_with("a.sketch", "b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
-    )
+
+    def folded(own: str, other: str) -> Column:
+        # A sketch twice as long as the other becomes as short: both halves' bits fall together.
+        half = (F.size(own) / 2).cast("int")
+        parts = F.slice(own, F.lit(1), half), F.slice(own, half + 1, half)
+        return F.when(F.size(own) > F.size(other), F.zip_with(*parts, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(own))
+
+    pairs = F.zip_with(folded("a.sketch", "b.sketch"), folded("b.sketch", "a.sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(pairs, F.lit(0), lambda total, x: total + x)
+    similar_size = 100 * F.least("a.n", "b.n") >= least * F.greatest("a.n", "b.n")
     # inter / union >= least / 100 leaves (100 - least) / (100 + least) of both sizes to differ.
-    return (100 * F.least("a.n", "b.n") >= least * F.greatest("a.n", "b.n")) & (apart * (100 + least) <= both * (100 - least))
+    return F.when(similar_size, apart * (100 + least) <= (F.col("a.n") + F.col("b.n")) * (100 - least)).otherwise(False)
+
 
+def verified(pairs: DataFrame, texts: DataFrame, ids: DataFrame, least: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough, compared shingle by shingle.
 
-def verified(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
+    ``ids`` names a document for each set.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,9 +158,15 @@ def verified(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
                 good.append(100 * shared >= least * (len(one) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    pairs = stored(pairs, "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    wanted = ids.join(ends, "set", "left_semi").select("id").distinct()
+    found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["id"]), "left_semi").select("text")
+    sets = stored(found.mapInArrow(whole_sets, "set long, shingles binary"), "sets")
     one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("set").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(run, "a long, b long")
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
+    return stored(both.mapInArrow(run, "a long, b long"), "similar")
 
 
 def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
@@ -183,15 +196,13 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
     ).filter(F.col("lowest") != F.col("highest"))
     groups = stored(met.select(F.xxhash64("lowest", "highest", "low", "high").alias("meeting"), "set").distinct(), "meetings")
 
-    wanted = groups.select("set").distinct()
-    chosen = sized.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("id")).select("id").distinct()
-    sets = stored(
-        texts.join(chosen, texts["doc_id"].eqNullSafe(chosen["id"]), "left_semi")
-        .select("text")
-        .mapInArrow(shapes, "set long, n long, sketch array<long>, shingles binary"),
-        "sets",
+    brief = stored(
+        sized.join(groups.select("set").distinct(), "set", "left_semi")
+        .groupBy("set")
+        .agg(F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("sketch").alias("sketch")),
+        "sketches",
     )
-    brief = sets.select("set", "n", "sketch")
+    ids, brief = brief.select("set", "id"), brief.select("set", "n", "sketch")
 
     # First, each set against the nearest in size of the sets that lead its groups.
     leads = groups.groupBy("meeting").agg(F.min("set").alias("lead"))
@@ -204,7 +215,7 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
         .groupBy(F.col("a.set").alias("a"))
         .agg(F.min_by("lead", F.abs(F.col("a.n") - F.col("b.n"))).alias("b"))
     )
-    links = stored(verified(close, sets, least), "links")
+    links = verified(close, texts, ids, least)
     roots = components(links)
 
     # Then, sets that meet but are still apart.
@@ -219,7 +230,7 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
         .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
         .distinct()
     )
-    more = stored(verified(left, sets, least), "links")
+    more = verified(left, texts, ids, least)
     return roots if more.isEmpty() else components(links.union(more))
 
 
@@ -232,7 +243,7 @@ def near_duplicates(docs: DataFrame, *, least: int = 75) -> DataFrame:
     equal texts are linked like any others; a null id is never the smallest.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    kind = "doc_id long, n_shingles long, set long, often array<long>, counts array<long>"
+    kind = "doc_id long, n_shingles long, set long, sketch array<long>, often array<long>, counts array<long>"
     sized = stored(texts.mapInArrow(describe, kind), "shingles")
     roots = similar_sets(texts, sized, least)
     ids = sized.filter(F.col("set").isNotNull()).groupBy("set").agg(F.min("doc_id").alias("id"))
