@@ -8,8 +8,8 @@ sketches differ are at most the shingles in which the sets do. What is still
 possible then, for the sizes of the two sets, is verified on the sets themselves.
 
 Groups of copies never become all their pairs. Equal sets are one set from the
-start. Sets that meet are first compared with one of their group; only sets that
-this leaves in different components are compared with each other.
+start. Sets that meet are first compared with one of their group, in a few turns;
+only sets that this leaves in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from velolog.llm.graph import components
 from velolog.llm.storage import stored
 
 WORDS = 5
+LEADS = 4  # turns in which groups are joined through one of their sets
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) | 1 for i in range(WORDS)], dtype=np.uint64)
 
 
@@ -204,34 +205,38 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
     )
     ids, brief = brief.select("set", "id"), brief.select("set", "n", "sketch")
 
-    # First, each set against the nearest in size of the sets that lead its groups.
-    leads = groups.groupBy("meeting").agg(F.min("set").alias("lead"))
-    led = groups.join(leads, "meeting").filter(F.col("set") != F.col("lead")).select("set", "lead").distinct()
-    a, b = brief.alias("a"), brief.alias("b")
-    close = (
-        led.join(a, F.col("a.set") == led["set"])
-        .join(b, F.col("b.set") == led["lead"])
-        .filter(possible(least))
-        .groupBy(F.col("a.set").alias("a"))
-        .agg(F.min_by("lead", F.abs(F.col("a.n") - F.col("b.n"))).alias("b"))
-    )
-    links = verified(close, texts, ids, least)
-    roots = components(links)
-
-    # Then, sets that meet but are still apart.
-    placed = groups.join(roots, groups["set"] == roots["node"], "left").select(
-        "meeting", "set", F.coalesce("root", "set").alias("root")
-    )
-    split = placed.groupBy("meeting").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y").select("meeting")
-    apart = stored(placed.join(split, "meeting", "left_semi").join(brief, "set"), "apart")
+    # First, each set against one set that leads a group of its own: the one that meets most others, which in a
+    # group of edited copies is the one closest to all, and after that others in a seeded order.
+    meets = groups.groupBy("set").agg(F.count("*").alias("meets"))
+    groups = stored(groups.join(meets, "set").join(brief, "set"), "groups")
+    links, roots = None, groups.select(F.col("set").alias("node"), F.col("set").alias("root")).distinct()
+    for turn in range(LEADS):
+        apart = split_groups(groups, roots)
+        rank = F.struct(F.col("meets") if turn == 0 else F.xxhash64("set", F.lit(turn)), "set")
+        leads = apart.groupBy("meeting").agg(F.max(F.struct(rank.alias("rank"), "set", "root", "n", "sketch")).alias("lead"))
+        b = leads.select("meeting", "lead.*").alias("b")
+        met_lead = apart.alias("a").join(b, "meeting").filter((F.col("a.root") != F.col("b.root")) & possible(least))
+        close = met_lead.groupBy(F.col("a.set").alias("a")).agg(F.min_by("b.set", F.struct(F.abs(F.col("a.n") - F.col("b.n")), "b.set")).alias("b"))
+        found = verified(close, texts, ids, least)
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        roots = components(links)
+
+    # Then, all sets that meet but are still apart.
+    apart = stored(split_groups(groups, roots), "apart")
     a, b = apart.alias("a"), apart.alias("b")
-    left = (
-        a.join(b, (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root")) & possible(least))
-        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
-        .distinct()
-    )
-    more = verified(left, texts, ids, least)
-    return roots if more.isEmpty() else components(links.union(more))
+    meet = (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root"))
+    pairs = a.join(b, meet & possible(least)).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
+    more = verified(pairs, texts, ids, least)
+    return roots if more.isEmpty() else components(more if links is None else links.union(more))
+
+
+def split_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """``groups`` with each set's ``root``, without the groups that are in one component."""
+    placed = groups.join(roots, groups["set"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set")).drop("node")
+    ends = placed.groupBy("meeting").agg(F.min("root").alias("x"), F.max("root").alias("y"))
+    return placed.join(ends.filter("x != y").select("meeting"), "meeting", "left_semi")
 
 
 def near_duplicates(docs: DataFrame, *, least: int = 75) -> DataFrame:
