@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolog.llm import bpe, html_text, language, licences, mixing, near_duplicates, neighbours, quality, sharding
+from velolog.llm import bpe, html_text, language, licences, mixing, near_duplicates, neighbours, quality, repeats, sharding
 from velolog.llm.storage import read_corpus
 
 
@@ -51,3 +51,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates each document belongs to."""
     return near_duplicates.near_duplicates(read_corpus(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing long repeated strings takes from each document."""
+    return repeats.repeat_report(read_corpus(spark, data_dir, "documents"))
