@@ -111,9 +111,9 @@ def learn(labelled: DataFrame, *, documents: int = 1000, size: int = PROFILE_SIZ
     return Profiles(ranked, size)
 
 
-def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) from the whole text alone."""
-    schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+def identify(docs: DataFrame, profiles: Profiles, *, language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """``docs`` with columns for its language and the score (0 to 1), from the whole text alone."""
+    schema = docs.select("*", F.lit("").alias(language), F.lit(0.0).alias(score)).schema
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

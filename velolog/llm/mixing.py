@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velolog.llm.storage import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -90,76 +92,101 @@ def route(groups: list[tuple[tuple, int]], targets: dict, repeats: int) -> list[
     return total
 
 
-def mix(rows: DataFrame, targets: dict, *, repeats: int = 2, seed: int = 0, blocks: int = 1024) -> DataFrame:
-    """``rows`` with ``copies``: how often the mixture uses each row (0 to ``repeats``).
+def seeded_order(seed: int):
+    """A number from 0 to 2 ** 63 - 1 for each document, the same in every run."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+
+
+def plan_mixture(rows: DataFrame, targets: dict, *, repeats: int = 2, seed: int = 0) -> DataFrame:
+    """For each distinct ``sources``: how often its documents are used, and which ones once more.
 
     ``rows`` has ``doc_id``, ``size`` (words, not null) and ``sources``, the
-    array of sources a row belongs to; it is read twice, so pass stored rows.
-    ``targets`` gives the words wanted of each source; sources without a target
-    take nothing. The driver sees one row for each distinct set of sources. A
-    group's words land within half a document of what the flow asks for. Equal
-    rows are ordered arbitrarily, so one of them may be used once more.
+    sorted array of sources a row belongs to; it is read several times, so pass
+    stored rows. ``targets`` gives the words wanted of each source; sources
+    without a target take nothing. All documents are used ``whole`` times, and
+    those with a seeded order below ``cut`` once more. The driver sees one row
+    for each distinct set of sources, whose words land within half a document of
+    what the flow asks for.
     """
     spark = rows.sparkSession
-    rows = rows.withColumn("sources", F.array_sort(F.array_distinct("sources")))
-    groups = sorted(
-        ((tuple(r["sources"]), r["words"]) for r in rows.groupBy("sources").agg(F.sum("size").alias("words")).collect()),
-        key=lambda g: [(s is None, s or "") for s in g[0]],
+    totals = rows.groupBy("sources").agg(F.sum("size").alias("words")).collect()
+    groups = sorted(((tuple(r["sources"]), r["words"]) for r in totals), key=lambda g: [(s is None, s or "") for s in g[0]])
+    taken = route(groups, targets, repeats)
+    uses = [(list(s), t // w if w else 0, t % w if w else 0) for (s, w), t in zip(groups, taken, strict=True)]
+    kind = [T.StructField("whole", T.LongType()), T.StructField("rest", T.LongType())]
+    plan = F.broadcast(spark.createDataFrame(uses, T.StructType([rows.schema["sources"], *kind])))
+
+    # The order is cut into 1024 ranges. Their totals show in which range the rest runs out, and only that one is sorted.
+    placed = rows.withColumn("order", seeded_order(seed)).withColumn("range", F.shiftright("order", 53))
+    earlier = Window.partitionBy("sources").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    last = (
+        placed.groupBy("sources", "range")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("start", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+        .join(plan, "sources")
+        .filter((F.col("start") < F.col("rest")) & (F.col("rest") <= F.col("start") + F.col("words")))
+        .select("sources", "range", "start", "rest")
     )
-    plan = [
-        (list(sources), taken // words if words else 0, taken % words if words else 0)
-        for (sources, words), taken in zip(groups, route(groups, targets, repeats), strict=True)
-    ]
-    kind = T.StructType(
-        [
-            T.StructField("sources", rows.schema["sources"].dataType),
-            T.StructField("__whole", T.LongType()),
-            T.StructField("__rest", T.LongType()),
-        ]
+    before = Window.partitionBy("sources").orderBy("order").rangeBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        placed.join(F.broadcast(last), ["sources", "range"])
+        .withColumn("reached", F.col("start") + F.coalesce(F.sum("size").over(before), F.lit(0)) + F.col("size") / 2)
+        .filter(F.col("reached") < F.col("rest"))
+        .groupBy("sources")
+        .agg((F.max("order") + 1).alias("inside"))
     )
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    # A seeded order in blocks: a running total inside each block starts from the words of earlier ones.
-    cut = rows.withColumn("__order", order).withColumn("__block", F.pmod("__order", F.lit(blocks)))
-    earlier = Window.partitionBy("sources").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        cut.groupBy("sources", "__block")
-        .agg(F.sum("size").alias("__words"))
-        .withColumn("__start", F.coalesce(F.sum("__words").over(earlier), F.lit(0)))
-        .drop("__words")
-    )
-    inside = Window.partitionBy("sources", "__block").orderBy("__order", "doc_id", "size")
-    before = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    start = last.select("sources", F.shiftleft("range", 53).alias("below"))
     return (
-        cut.withColumn("__before", before)
-        .join(starts, ["sources", "__block"])
-        .join(F.broadcast(spark.createDataFrame(plan, kind)), "sources")
-        .withColumn(
-            "copies",
-            (F.col("__whole") + (F.col("__start") + F.col("__before") + F.col("size") / 2 < F.col("__rest")).cast("int")).cast(
-                "int"
-            ),
-        )
-        .drop("__order", "__block", "__before", "__start", "__whole", "__rest")
+        plan.join(start, "sources", "left")
+        .join(cuts, "sources", "left")
+        .select("sources", "whole", F.coalesce("inside", "below", F.lit(0)).alias("cut"))
     )
 
 
-def mix_documents(
-    docs: DataFrame, *, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1), repeats: int = 2, seed: int = 0
-) -> DataFrame:
-    """How many words a mixture takes from each document.
+def with_copies(rows: DataFrame, plan: DataFrame, *, seed: int = 0) -> DataFrame:
+    """``rows`` with ``copies``: how often the mixture uses each row."""
+    extra = (seeded_order(seed) < F.col("cut")).cast("long")
+    return rows.join(F.broadcast(plan), "sources").withColumn("copies", F.col("whole") + extra).drop("whole", "cut")
 
-    A document's size is its number of words (null text: 0); its source's target
-    follows ``fair_targets``. A null source is a source of its own.
-    """
-    from velolog.llm.storage import stored
 
+def sized(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``size``, their words (null text: 0), and ``sources``; a null source is one of its own."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = stored(docs.select("doc_id", F.array("source").alias("sources"), words.alias("size")), "mixture")
+    return docs.withColumn("size", words).withColumn("sources", F.array("source"))
+
+
+def wanted(rows: DataFrame, share: float, weights: tuple[float, ...], repeats: int) -> tuple[dict, dict]:
+    """Words and targets of each source."""
     sizes = {r[0]: r[1] for r in rows.groupBy(F.col("sources")[0]).agg(F.sum("size")).collect()}
-    targets = fair_targets(sizes, share, weights, repeats)
-    kind = "source string, source_size long, target double"
-    known = docs.sparkSession.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], kind)
-    mixed = mix(rows, targets, repeats=repeats, seed=seed)
+    return sizes, fair_targets(sizes, share, weights, repeats)
+
+
+def mixture_report(
+    docs: DataFrame, *, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1), repeats: int = 2, seed: int = 0
+) -> DataFrame:
+    """How many words a mixture takes from each document, beside its source's size and target.
+
+    Targets follow ``fair_targets``. Repeated rows are used equally often; an
+    empty table gives an empty result.
+    """
+    rows = stored(sized(docs).select("doc_id", "sources", "size"), "mixture")
+    sizes, targets = wanted(rows, share, weights, repeats)
+    known = docs.sparkSession.createDataFrame(
+        [(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double"
+    )
+    mixed = with_copies(rows, plan_mixture(rows, targets, repeats=repeats, seed=seed), seed=seed)
     return mixed.join(F.broadcast(known), F.col("sources")[0].eqNullSafe(F.col("source"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
+
+
+def mix_documents(
+    docs: DataFrame, *, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1), repeats: int = 2, seed: int = 0
+) -> DataFrame:
+    """The mixture itself: each document as often as ``mixture_report`` says, with its columns as they were."""
+    rows = stored(sized(docs.select("doc_id", "source", "text")).select("doc_id", "sources", "size"), "mixture")
+    _, targets = wanted(rows, share, weights, repeats)
+    plan = plan_mixture(rows, targets, repeats=repeats, seed=seed)
+    own = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.array("source").alias("sources"))
+    times = F.explode(F.array_repeat("row", F.col("copies").cast("int")))
+    return with_copies(own, plan, seed=seed).select(times.alias("row")).select("row.*")

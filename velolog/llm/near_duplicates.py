@@ -258,3 +258,16 @@ def near_duplicates(docs: DataFrame, *, least: int = 75) -> DataFrame:
     return sized.join(known, "set", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def keep_one(docs: DataFrame, *, least: int = 75) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows with equal id and text one stays. Documents without words and those
+    with a null id are in no group and stay.
+    """
+    groups = near_duplicates(docs.select("doc_id", "text"), least=least)
+    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id")).distinct()
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["id"]), "left_semi")
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return kept.select("*", F.row_number().over(same).alias("copy of a row")).filter("`copy of a row` = 1").select(*docs.columns)

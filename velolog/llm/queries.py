@@ -10,7 +10,7 @@ from velolog.llm.storage import read_corpus
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words a mixture of all sources takes from each document."""
-    return mixing.mix_documents(read_corpus(spark, data_dir, "documents"))
+    return mixing.mixture_report(read_corpus(spark, data_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

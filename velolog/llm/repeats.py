@@ -250,7 +250,9 @@ def each_text(docs: DataFrame, length: int, values: Callable[[bytes, np.ndarray]
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     marks = repeated_windows(texts, length)
     kept = [c for c in docs.columns if c != "text"]
-    rows = docs.join(marks, docs["doc_id"].eqNullSafe(marks["id"]), "left").select(*kept, docs["text"], "marks")
+    rows = docs.join(marks, docs["doc_id"].eqNullSafe(marks["id"]), "left").select(
+        *[docs[c] for c in kept], docs["text"], marks["marks"]
+    )
     schema = docs.select(*kept, *new).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
