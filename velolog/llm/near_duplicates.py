@@ -8,8 +8,8 @@ sketches differ are at most the shingles in which the sets do. What is still
 possible then, for the sizes of the two sets, is verified on the sets themselves.
 
 Groups of copies never become all their pairs. Equal sets are one set from the
-start. Sets that meet are first compared with one of their group, in a few turns;
-only sets that this leaves in different components are compared with each other.
+start. Sets that meet are first compared with a few of their group; only sets that
+this leaves in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from velolog.llm.graph import components
 from velolog.llm.storage import stored
 
 WORDS = 5
-LEADS = 4  # turns in which groups are joined through one of their sets
+LEADS = 4  # sets of each group that all others are compared with first
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) | 1 for i in range(WORDS)], dtype=np.uint64)
 
 
@@ -205,23 +205,24 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
     )
     ids, brief = brief.select("set", "id"), brief.select("set", "n", "sketch")
 
-    # First, each set against one set that leads a group of its own: the one that meets most others, which in a
-    # group of edited copies is the one closest to all, and after that others in a seeded order.
+    # First, each set against a few sets that lead its groups: the one that meets most others, which among edited
+    # copies is the one closest to all, and others in seeded orders.
     meets = groups.groupBy("set").agg(F.count("*").alias("meets"))
     groups = stored(groups.join(meets, "set").join(brief, "set"), "groups")
-    links, roots = None, groups.select(F.col("set").alias("node"), F.col("set").alias("root")).distinct()
-    for turn in range(LEADS):
-        apart = split_groups(groups, roots)
-        rank = F.struct(F.col("meets") if turn == 0 else F.xxhash64("set", F.lit(turn)), "set")
-        leads = apart.groupBy("meeting").agg(F.max(F.struct(rank.alias("rank"), "set", "root", "n", "sketch")).alias("lead"))
-        b = leads.select("meeting", "lead.*").alias("b")
-        met_lead = apart.alias("a").join(b, "meeting").filter((F.col("a.root") != F.col("b.root")) & possible(least))
-        close = met_lead.groupBy(F.col("a.set").alias("a")).agg(F.min_by("b.set", F.struct(F.abs(F.col("a.n") - F.col("b.n")), "b.set")).alias("b"))
-        found = verified(close, texts, ids, least)
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        roots = components(links)
+    orders = [F.col("meets"), *(F.xxhash64("set", F.lit(turn)) for turn in range(1, LEADS))]
+    lead = [F.max(F.struct(order.alias("order"), "set", "n", "sketch")).alias(f"lead{i}") for i, order in enumerate(orders)]
+    leads = groups.groupBy("meeting").agg(*lead)
+    turns = F.posexplode(F.array(*[F.struct(f"lead{i}.set", f"lead{i}.n", f"lead{i}.sketch") for i in range(LEADS)]))
+    b = leads.select("meeting", turns.alias("turn", "lead")).select("meeting", "turn", "lead.*").alias("b")
+    met_lead = groups.alias("a").join(b, "meeting").filter((F.col("a.set") != F.col("b.set")) & possible(least))
+    close = (
+        met_lead.groupBy("turn", F.col("a.set").alias("a"))
+        .agg(F.min_by("b.set", F.struct(F.abs(F.col("a.n") - F.col("b.n")), "b.set")).alias("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    links = verified(close, texts, ids, least)
+    roots = components(links)
 
     # Then, all sets that meet but are still apart.
     apart = stored(split_groups(groups, roots), "apart")
@@ -229,7 +230,7 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
     meet = (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root"))
     pairs = a.join(b, meet & possible(least)).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
     more = verified(pairs, texts, ids, least)
-    return roots if more.isEmpty() else components(more if links is None else links.union(more))
+    return roots if more.isEmpty() else components(links.union(more))
 
 
 def split_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
