@@ -2,7 +2,6 @@
 independent of input partitioning, and export round trips."""
 
 import json
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,30 +77,33 @@ def test_upsert_and_deletion_are_idempotent(spark, small, tmp_path):
     wh = str(tmp_path / "wh")
     W.bootstrap(spark, wh, small, [W.RIDES])
     fresh = batch.summarize_rides(spark, small)
-    once = _rows(loads.upsert_rides_into(spark, wh, fresh, drop_empty=True))
-    twice = _rows(loads.upsert_rides_into(spark, wh, fresh, drop_empty=True))
+    once = _rows(loads.upsert_rides_into(spark, wh, fresh))
+    twice = _rows(loads.upsert_rides_into(spark, wh, fresh))
     assert compare.diff(once, twice) is None
     calls = read_table(spark, small, "api_calls")
-    first = _rows(loads.apply_ride_deletions_into(spark, wh, calls, drop_empty=True))
-    again = _rows(loads.apply_ride_deletions_into(spark, wh, calls, drop_empty=True))
+    first = _rows(loads.apply_ride_deletions_into(spark, wh, calls))
+    again = _rows(loads.apply_ride_deletions_into(spark, wh, calls))
     assert compare.diff(first, again) is None
     deleted = {r[0] for r in Q.deleted_ride_ids(calls).collect()}
     assert not deleted & {r[0] for r in first}
 
 
-def test_deleting_a_days_last_ride_drops_its_partition(spark, small, tmp_path):
+def test_deleting_a_days_last_ride_leaves_none_of_that_day(spark, small, tmp_path):
     wh = str(tmp_path / "wh")
     W.bootstrap(spark, wh, small, [W.RIDES])
     rides = W.read_rides(spark, wh)
     day = rides.groupBy("start_date").count().orderBy("count", "start_date").first()["start_date"]
+    rides_before = read_table(spark, small, "rides")
     ids = [r[0] for r in rides.where(F.col("start_date") == day).select("ride_id").distinct().collect()]
     calls = spark.createDataFrame(
         [(i, None, "DELETE", f"/ride/{rid}", None) for i, rid in enumerate(ids)],
         "request_id long, received_at timestamp, method string, path string, query string",
     )
-    left = loads.apply_ride_deletions_into(spark, wh, calls, drop_empty=True)
+    left = loads.apply_ride_deletions_into(spark, wh, calls)
     assert left.where(F.col("ride_id").isin(ids)).count() == 0
-    assert not os.path.exists(f"{wh}/{W.RIDES}/start_date={day.isoformat()}")
+    assert W.read_rides(spark, wh).where(F.col("start_date") == day).count() == 0
+    restored = loads.upsert_rides_into(spark, wh, rides_before)
+    assert restored.where(F.col("ride_id").isin(ids)).count() == 0
 
 
 def test_rider_merge_and_loads_add_nothing_on_rerun(spark, small, tmp_path):
@@ -203,22 +205,45 @@ def test_live_card_is_the_last_row_of_the_history(spark, odd):
     assert compare.diff(_rows(last), _rows(batch.bike_live_status(spark, odd))) is None
 
 
-def test_parse_placement_gives_the_same_rows(spark, odd):
-    """Lines are parsed after the shuffle for inputs with few splits and
-    before it otherwise; both plans give the same rows."""
+def test_lines_cross_the_network_once(spark, small):
+    """Parsed lines are laid out for the ordered scan and freed of copies by one exchange."""
     from velolog.operators import lines as Ln
 
-    def logs():
-        return read_table(spark, odd, "bike_logs")
-
-    few = [_rows(batch.summarize_rides(spark, odd)), _rows(batch.live_state_history(spark, odd))]
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
-    try:
-        assert not Ln._few_splits(logs())
-        many = [_rows(batch.summarize_rides(spark, odd)), _rows(batch.live_state_history(spark, odd))]
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.files.openCostInBytes")
-    for a, b in zip(few, many):
-        assert compare.diff(a, b) is None
+    logs = read_table(spark, small, "bike_logs").repartition(32)
+    parsed = Ln.distinct_lines(logs, {"hr": F.length("log")}, block_bits=16)
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+# Made-up lines: damaged profiles, and numbers that no device sends.
+DAMAGED = [
+    ('{"user_id":1,"name":123,"gender":true,"address":{"a":1}}', (1, None, None, None)),
+    ('{"user_id":2,"name":"Ann"} junk }', (None, None, None, None)),
+    ("{'user_id':3,'name':'Bo'}", (None, None, None, None)),
+    ('{"user_id":4,"name":"Cy","date_of_birth":9000000000000000000}', (4, "Cy", None, None)),
+]
+
+
+def test_damaged_profiles_give_no_values(spark):
+    rows = [(1, i, f"2024-01-10 10:00:00.000000 bike: [SYSTEM] data = {text}") for i, (text, _) in enumerate(DAMAGED)]
+    from velolog.operators import lines as Ln
+
+    found = Ln.extract_profiles(spark.createDataFrame(rows, "source_id long, seq long, log string")).orderBy("seq").collect()
+    assert [(r["user_id"], r["name"], r["gender"], r["address"]) for r in found] == [want for _, want in DAMAGED]
+    assert all(r["date_of_birth"] is None for r in found)
+
+
+def test_text_after_the_object_is_quarantined(spark):
+    from velolog.sources.envelopes import with_decode_reason
+
+    values = ['{"log":"x"}', '{"log":"x"} junk', '{"log":"x"}{"log":"y"}', '{"log":"x"}]', '{"log":"x"},"k":1', '{"log":1}']
+    rows = [(0, i, bytearray(v.encode()), None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "partition int, offset long, value binary, timestamp timestamp")
+    reasons = [r["reason"] for r in with_decode_reason(df).orderBy("offset").collect()]
+    assert reasons == [None, "not_json", "not_json", "not_json", "not_json", "no_log"]
+
+
+def test_a_rerun_adds_no_alerts_or_events(spark, small, tmp_path):
+    wh = str(tmp_path / "wh")
+    for job in (loads.alert_outbox_into, loads.ride_closed_events_into):
+        assert job(spark, small, wh).count() == job(spark, small, wh).count()

@@ -45,36 +45,14 @@ def distinct_lines(
     partitioned by ``(source_id, seq_block)``, the layout the ordered scans of
     ``velolog.operators.scan`` need, so they add no further shuffle.
     """
+    parsed = [expr.alias(name) for name, expr in values.items()]
     df = bike_logs.where(F.col("log").isNotNull())
+    # Lines are parsed in the scan's tasks; only derived columns cross the
+    # network, once. Copies of a line agree in all of them.
     if block_bits is None:
-        keys, layout = ["source_id", "seq"], ["source_id", "seq"]
-    else:
-        df = scan.with_block(df, block_bits)
-        keys, layout = ["source_id", scan.BLOCK, "seq"], ["source_id", scan.BLOCK]
-    one_row = [F.any_value(name).alias(name) for name in values]
-    if _few_splits(df):
-        # Too few input splits to parse in parallel: shuffle the raw lines
-        # into their final layout first and parse after the shuffle.
-        projected = df.repartition(*layout).select(*keys, *[expr.alias(name) for name, expr in values.items()])
-        return projected.groupBy(*keys).agg(*one_row)
-    # Parse in the scan's tasks; only derived columns cross the network.
-    # Copies of a line are combined map-side before the shuffle, so even a
-    # line landed a huge number of times costs one row per input split.
-    projected = df.select(*keys, *[expr.alias(name) for name, expr in values.items()])
-    deduped = projected.groupBy(*keys).agg(*one_row)
-    return deduped if block_bits is None else deduped.repartition(*layout)
-
-
-def _few_splits(df: DataFrame) -> bool:
-    """True when the input is a plain scan with fewer splits than the cluster has cores.
-
-    An input whose plan already shuffles (adaptive execution wraps it) is not
-    asked, since counting its partitions would run that shuffle early.
-    """
-    plan = df._jdf.queryExecution().executedPlan()
-    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
-        return False
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+        return df.select("source_id", "seq", *parsed).distinct()
+    layout = ["source_id", scan.BLOCK]
+    return scan.with_block(df, block_bits).select(*layout, "seq", *parsed).repartition(*layout).distinct()
 
 
 def flag_columns(log: Column) -> dict[str, Column]:

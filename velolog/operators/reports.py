@@ -38,7 +38,7 @@ def rides_in_window(rides: DataFrame, hours: int, as_of: dt.datetime = DEFAULT_A
 
 def known_rider_rows(window_rides: DataFrame, users: DataFrame) -> DataFrame:
     """The users rows of riders who have a ride in the window."""
-    return users.join(window_rides.select("user_id"), "user_id", "left_semi")
+    return users.join(window_rides.select("user_id").distinct(), "user_id", "left_semi")
 
 
 def ride_count(window_rides: DataFrame) -> DataFrame:
@@ -86,13 +86,12 @@ def rider_averages(window_rides: DataFrame, users: DataFrame) -> DataFrame:
     rider's rides the same number of times leaves the means unchanged, so the
     means are taken over the rider's rides directly, in exact integers.
     """
-    rides_of_known = window_rides.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    sums = rides_of_known.groupBy("user_id").agg(
+    sums = window_rides.groupBy("user_id").agg(
         F.sum("avg_heart_rate_bpm").alias("_hr"),
         F.sum(N.cents(F.col("total_power_kilojoules"))).alias("_cents"),
         F.count(F.lit(1)).alias("_n"),
     )
-    return sums.select(
+    return sums.join(users.select("user_id").distinct(), "user_id", "left_semi").select(
         "user_id",
         N.ratio_round_half_up(F.col("_hr"), F.col("_n")).alias("average_heart_rate_bpm"),
         N.ratio_round_half_even(F.col("_cents"), F.col("_n") * 100).alias("average_power_kj"),

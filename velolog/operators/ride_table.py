@@ -30,13 +30,13 @@ def rides_with_unknown_riders(rides: DataFrame, users: DataFrame) -> DataFrame:
 def pending_staged_rides(staged_logs: DataFrame, rides: DataFrame) -> DataFrame:
     """Staged rides not yet in the ride table: the load job's work queue."""
     distinct_rows = staged_logs.select(*STAGED_COLUMNS).distinct()
-    pending = distinct_rows.join(rides.select("ride_id"), "ride_id", "left_anti")
-    return pending.groupBy("ride_id").agg(
+    queued = distinct_rows.groupBy("ride_id").agg(
         F.min("source_id").alias("source_id"),
         F.count(F.lit(1)).alias("line_count"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
     )
+    return queued.join(rides.select("ride_id").distinct(), "ride_id", "left_anti")
 
 
 def dedupe_staged_logs(staged_logs: DataFrame) -> DataFrame:

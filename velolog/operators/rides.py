@@ -188,11 +188,11 @@ def _ride_aggregates() -> list[Column]:
         F.max("duration_secs").alias("_dur"),
         F.max("heart_rate").alias("_hr_max"),
         F.min("heart_rate").alias("_hr_min"),
-        F.sum("heart_rate").alias("_hr_sum"),
+        F.sum(F.col("heart_rate").cast("decimal(20,0)")).alias("_hr_sum"),
         F.count("heart_rate").alias("_hr"),
-        F.sum("resistance").alias("_res_sum"),
+        F.sum(F.col("resistance").cast("decimal(20,0)")).alias("_res_sum"),
         F.count("resistance").alias("_resistances"),
-        F.sum("rpm").alias("_rpm_sum"),
+        F.sum(F.col("rpm").cast("decimal(20,0)")).alias("_rpm_sum"),
         F.count("rpm").alias("_rpms"),
         F.sum("power").alias("_power"),
     ]

@@ -43,11 +43,18 @@ def _fresh_warehouse(spark: SparkSession, data_dir: str, purpose: str, names: li
 # --- append-only outputs -------------------------------------------------------
 
 
+def append_missing(spark: SparkSession, warehouse: str, name: str, rows: DataFrame, key: list[str]) -> None:
+    """Append the rows whose key the table lacks, so that a rerun adds nothing."""
+    if W.has(spark, warehouse, name):
+        rows = rows.join(W.read(spark, warehouse, name).select(*key).distinct(), key, "left_anti")
+    tables.append(rows, W.location(warehouse, name))
+
+
 def alert_outbox_into(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
     """Append one message per heart-rate alert of the landed lines to the outbox."""
     alerts = M.heart_rate_alerts(read_table(spark, data_dir, "bike_logs"), REPORT_DATE)
     outbox = M.alert_outbox(alerts)
-    tables.append(outbox, W.location(warehouse, W.ALERT_OUTBOX))
+    append_missing(spark, warehouse, W.ALERT_OUTBOX, outbox, ["source_id", "seq"])
     return W.read(spark, warehouse, W.ALERT_OUTBOX)
 
 
@@ -59,7 +66,7 @@ def ride_closed_events_into(spark: SparkSession, data_dir: str, warehouse: str)
     """Append one event per completed ride, with its stored line count."""
     lines = R.assign_rides(read_table(spark, data_dir, "bike_logs"), read_table(spark, data_dir, "staged_logs"))
     events = R.ride_closed_events(lines)
-    tables.append(events, W.location(warehouse, W.RIDE_EVENTS))
+    append_missing(spark, warehouse, W.RIDE_EVENTS, events, ["ride_id"])
     return W.read(spark, warehouse, W.RIDE_EVENTS)
 
 
@@ -85,13 +92,13 @@ def partition_rides_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_rides_by_date_into(spark, data_dir, _fresh_warehouse(spark, data_dir, "rides_by_date", []))
 
 
-def upsert_rides_into(spark: SparkSession, warehouse: str, fresh: DataFrame, *, drop_empty: bool) -> DataFrame:
+def upsert_rides_into(spark: SparkSession, warehouse: str, fresh: DataFrame) -> DataFrame:
     """Replace every stored row of each ride id in ``fresh`` by its fresh rows.
 
     Only the start-date partitions that hold a replaced or a fresh row are
-    rewritten.
+    rewritten. Rides deleted by request stay deleted.
     """
-    fresh = checkpointed(fresh.select(*RIDE_COLUMNS))
+    fresh = checkpointed(without_deleted(spark, warehouse, fresh.select(*RIDE_COLUMNS)))
     stored = W.read_rides(spark, warehouse)
     touched_ids = fresh.select("ride_id").distinct()
     touched_dates = (
@@ -102,21 +109,21 @@ def upsert_rides_into(spark: SparkSession, warehouse: str, fresh: DataFrame, *,
     touched_dates = checkpointed(touched_dates)
     survivors = stored.join(touched_dates, W.DATE_PARTITION, "left_semi").select(*RIDE_COLUMNS)
     merged = checkpointed(RT.upsert_rides(survivors, fresh))
-    W.rewrite_ride_dates(spark, warehouse, merged, touched_dates, drop_empty=drop_empty)
+    W.rewrite_ride_dates(warehouse, merged, touched_dates)
     return W.read_rides(spark, warehouse).select(*RIDE_COLUMNS)
 
 
 def upsert_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _fresh_warehouse(spark, data_dir, "upsert_rides", [W.RIDES])
     fresh = R.summarize_rides(read_table(spark, data_dir, "bike_logs"), read_table(spark, data_dir, "staged_logs"))
-    return upsert_rides_into(spark, root, fresh, drop_empty=True)
+    return upsert_rides_into(spark, root, fresh)
 
 
-def apply_ride_deletions_into(spark: SparkSession, warehouse: str, api_calls: DataFrame, *, drop_empty: bool) -> DataFrame:
+def apply_ride_deletions_into(spark: SparkSession, warehouse: str, api_calls: DataFrame) -> DataFrame:
     """Remove every ride a DELETE request names and record the ids.
 
     The partitions of the deleted rides' start dates are rewritten without
-    them; a date left without rides loses its partition.
+    them.
     """
     deleted = checkpointed(Q.deleted_ride_ids(api_calls))
     tables.append(deleted.select("ride_id", F.current_timestamp().alias("deleted_at")), W.location(warehouse, W.DELETED))
@@ -124,13 +131,13 @@ def apply_ride_deletions_into(spark: SparkSession, warehouse: str, api_calls: Da
     dates = checkpointed(stored.join(deleted, "ride_id", "left_semi").select(W.DATE_PARTITION).distinct())
     survivors = stored.join(dates, W.DATE_PARTITION, "left_semi").select(*RIDE_COLUMNS)
     survivors = checkpointed(RT.remove_rides(survivors, deleted))
-    W.rewrite_ride_dates(spark, warehouse, survivors, dates, drop_empty=drop_empty)
+    W.rewrite_ride_dates(warehouse, survivors, dates)
     return W.read_rides(spark, warehouse).select(*RIDE_COLUMNS)
 
 
 def apply_ride_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _fresh_warehouse(spark, data_dir, "ride_deletions", [W.RIDES])
-    return apply_ride_deletions_into(spark, root, read_table(spark, data_dir, "api_calls"), drop_empty=True)
+    return apply_ride_deletions_into(spark, root, read_table(spark, data_dir, "api_calls"))
 
 
 def deleted_ride_ids(spark: SparkSession, warehouse: str) -> DataFrame | None:
@@ -139,6 +146,12 @@ def deleted_ride_ids(spark: SparkSession, warehouse: str) -> DataFrame | None:
     return W.read(spark, warehouse, W.DELETED).select("ride_id").distinct()
 
 
+def without_deleted(spark: SparkSession, warehouse: str, rides: DataFrame) -> DataFrame:
+    """``rides`` without those whose deletion was requested."""
+    deleted = deleted_ride_ids(spark, warehouse)
+    return rides if deleted is None else rides.join(deleted, "ride_id", "left_anti")
+
+
 # --- rider table ----------------------------------------------------------------
 
 
@@ -227,12 +240,13 @@ def promote_staged_rides_into(spark: SparkSession, warehouse: str) -> DataFrame:
     deleted = deleted_ride_ids(spark, warehouse)
     if deleted is not None:
         loaded = loaded.unionByName(deleted)
-    pending = staged.join(loaded.distinct(), "ride_id", "left_anti")
+    pending = checkpointed(staged.join(loaded.distinct(), "ride_id", "left_anti"))
     new_rows = checkpointed(R.summarize_lines(R.readings_of_staged(pending)))
-    W.append_rides(spark, warehouse, new_rows)
+    # Riders first: a ride counts as loaded once its row is there, so a run that
+    # fails between the two writes finds the same rides and riders again.
     users = W.read(spark, warehouse, W.USERS)
-    fresh = R.new_riders(R.staged_profile_lines(pending), users, REPORT_DATE)
-    merge_new_riders_into(spark, warehouse, fresh)
+    merge_new_riders_into(spark, warehouse, R.new_riders(R.staged_profile_lines(pending), users, REPORT_DATE))
+    W.append_rides(spark, warehouse, new_rows)
     return new_rows
 
 
@@ -263,17 +277,17 @@ def backfill_rides_and_riders_into(spark: SparkSession, data_dir: str, warehouse
     log = F.col("log")
     values = {**R.line_values(log), "profile": F.when(L.is_system(log), P.profile_struct(log))}
     lines = checkpointed(R.ride_lines(bike_logs, staged, values))
-    new_rows = checkpointed(R.summarize_lines(lines.join(loaded.distinct(), "ride_id", "left_anti")))
+    new_rows = checkpointed(R.summarize_lines(lines).join(loaded.distinct(), "ride_id", "left_anti"))
 
+    # Ride rows go last, since they mark a ride as loaded.
+    profiles = lines.where(F.col("profile").isNotNull()).select("source_id", "seq", "time", "profile")
+    merge_new_riders_into(spark, warehouse, R.new_riders(profiles, W.read(spark, warehouse, W.USERS), REPORT_DATE))
     new_lines = lines.select("ride_id", "source_id", "seq").join(new_rows.select("ride_id").distinct(), "ride_id", "left_semi")
+    new_lines = new_lines.join(W.read(spark, warehouse, W.STAGED).select("ride_id").distinct(), "ride_id", "left_anti")
     texts = bike_logs.where(log.isNotNull()).groupBy("source_id", "seq").agg(F.any_value("log").alias("log"))
     ride_logs = new_lines.join(texts, ["source_id", "seq"], "inner")
     tables.append(ride_logs.select(*STAGED_COLUMNS), W.location(warehouse, W.STAGED))
     W.append_rides(spark, warehouse, new_rows)
-
-    profiles = lines.where(F.col("profile").isNotNull()).select("source_id", "seq", "time", "profile")
-    fresh = R.new_riders(profiles, W.read(spark, warehouse, W.USERS), REPORT_DATE)
-    merge_new_riders_into(spark, warehouse, fresh)
     return new_rows
 
 

@@ -11,19 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velolog.functions.strict_json import is_object, is_text, strict_json
+
 
 def with_decode_reason(envelopes: DataFrame) -> DataFrame:
     value = F.col("value")
     text = value.cast("string")
-    parsed = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    log_value = F.try_variant_get(parsed, "$.log", "variant")
-    log_is_text = F.coalesce(F.schema_of_variant(log_value) == "STRING", F.lit(False))
+    parsed = strict_json(text)
     reason = (
         F.when(value.isNull(), "null_value")
         .when(~F.is_valid_utf8(text), "bad_utf8")
-        .when(~is_object, "not_json")
-        .when(~log_is_text, "no_log")
+        .when(~is_object(parsed), "not_json")
+        .when(~is_text(parsed, "log"), "no_log")
     )
     return envelopes.select(
         "partition",

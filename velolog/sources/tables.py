@@ -109,18 +109,3 @@ def is_file(spark: SparkSession, location: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(location)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path) and fs.getFileStatus(path).isFile())
-
-
-def remove_partition_dirs(spark: SparkSession, location: str, column: str, values: list[str]) -> None:
-    """Delete the folders ``<location>/<column>=<value>`` of partitions left without rows.
-
-    Only for tables the calling job created itself in the same run: a
-    dynamic partition overwrite cannot express "this partition is now empty".
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for value in values:
-        path = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{column}={value}")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            fs.delete(path, True)

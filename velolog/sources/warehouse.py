@@ -47,7 +47,8 @@ RIDES_LAYOUT = T.StructType(schemas.RIDES.fields + [T.StructField(DATE_PARTITION
 
 def read_rides(spark: SparkSession, warehouse: str) -> DataFrame:
     """The ride table with its ``start_date`` layout column (empty if it has no files yet)."""
-    return spark.read.schema(RIDES_LAYOUT).parquet(location(warehouse, RIDES)).select(*RIDE_COLUMNS, DATE_PARTITION)
+    rows = spark.read.schema(RIDES_LAYOUT).parquet(location(warehouse, RIDES)).select(*RIDE_COLUMNS, DATE_PARTITION)
+    return rows.where(F.col("ride_id").isNotNull())
 
 
 def with_start_date(rides: DataFrame) -> DataFrame:
@@ -72,21 +73,16 @@ def append_rides(spark: SparkSession, warehouse: str, rides: DataFrame) -> None:
     tables.append(with_start_date(rides), location(warehouse, RIDES), [DATE_PARTITION])
 
 
-def rewrite_ride_dates(
-    spark: SparkSession, warehouse: str, new_rows: DataFrame, dates: DataFrame, *, drop_empty: bool
-) -> None:
+def rewrite_ride_dates(warehouse: str, new_rows: DataFrame, dates: DataFrame) -> None:
     """Make the ride table's partitions for ``dates`` hold exactly ``new_rows``.
 
     ``new_rows`` (ride columns) must already be materialised, not read lazily
-    from the ride table. Partitions of ``dates`` that get no rows are removed
-    when ``drop_empty`` is set; a dynamic overwrite alone would keep them.
+    from the ride table. A dynamic overwrite leaves partitions without new rows
+    as they are, so a date that has lost all its rides gets one row without a
+    ride id, which ``read_rides`` passes over.
     """
-    path = location(warehouse, RIDES)
     dated = with_start_date(new_rows)
-    tables.replace_partitions(dated, path, [DATE_PARTITION])
-    if drop_empty:
-        emptied = dates.select(F.col(DATE_PARTITION)).distinct().join(
-            dated.select(DATE_PARTITION).distinct(), DATE_PARTITION, "left_anti"
-        )
-        values = [r[0].isoformat() for r in emptied.collect()]
-        tables.remove_partition_dirs(spark, path, DATE_PARTITION, values)
+    kept = dated.select(F.col(DATE_PARTITION).alias("kept")).distinct()
+    emptied = dates.select(DATE_PARTITION).distinct().join(kept, F.col(DATE_PARTITION).eqNullSafe(F.col("kept")), "left_anti")
+    rows = dated.unionByName(emptied, allowMissingColumns=True)
+    tables.replace_partitions(rows, location(warehouse, RIDES), [DATE_PARTITION])
