@@ -67,7 +67,7 @@ NOTICES = [
 def spaced_words(text: Column) -> Column:
     """The text's words in lower case, each between single spaces; a space for a text without words."""
     plain = F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
-    return F.concat(F.lit(" "), F.ltrim(F.rtrim(plain)), F.lit(" "))
+    return F.regexp_replace(F.concat(F.lit(" "), plain, F.lit(" ")), "^ +| +$", " ")
 
 
 def word_count(spaced: Column) -> Column:

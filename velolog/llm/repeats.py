@@ -251,7 +251,7 @@ def each_text(docs: DataFrame, length: int, values: Callable[[bytes, np.ndarray]
     marks = repeated_windows(texts, length)
     kept = [c for c in docs.columns if c != "text"]
     rows = docs.join(marks, docs["doc_id"].eqNullSafe(marks["id"]), "left").select(
-        *[docs[c] for c in kept], docs["text"], marks["marks"]
+        *[docs[c] for c in kept], docs["text"], marks["marks"].alias("repeated runs")
     )
     schema = docs.select(*kept, *new).schema
 
