@@ -247,3 +247,10 @@ def test_a_rerun_adds_no_alerts_or_events(spark, small, tmp_path):
     wh = str(tmp_path / "wh")
     for job in (loads.alert_outbox_into, loads.ride_closed_events_into):
         assert job(spark, small, wh).count() == job(spark, small, wh).count()
+
+
+def test_open_and_dropped_lines_do_not_depend_on_blocks(spark, odd):
+    logs, staged = read_table(spark, odd, "bike_logs"), read_table(spark, odd, "staged_logs")
+    for bits in (2, 5):
+        assert sorted(R.open_ride_buffers(logs, staged, block_bits=bits).collect()) == sorted(R.open_ride_buffers(logs, staged).collect())
+        assert sorted(R.dropped_lead_lines(logs, block_bits=bits).collect()) == sorted(R.dropped_lead_lines(logs).collect())

@@ -351,41 +351,56 @@ def multi_profile_rides(
     return grouped.where(F.col("riders") >= 2)
 
 
-def _stream_bounds(lines: DataFrame) -> DataFrame:
-    """Per source: first start marker, last end marker and number of start markers."""
-    return lines.groupBy("source_id").agg(
-        F.min(F.when(F.col("_is_start"), F.col("seq"))).alias("first_start"),
-        F.max(F.when(F.col("_is_end"), F.col("seq"))).alias("last_end"),
-        F.sum(F.col("_is_start").cast("long")).alias("n_starts"),
+def _marker_blocks(bike_logs: DataFrame, block_bits: int) -> DataFrame:
+    """Distinct lines with the first start and last end marker of their own seq block."""
+    log = F.col("log")
+    flags = {"_is_start": L.is_start_marker(log), "_is_end": L.is_end_marker(log)}
+    block = Window.partitionBy("source_id", scan.BLOCK)
+    return distinct_lines(bike_logs, flags, block_bits=block_bits).select(
+        "*",
+        F.min(F.when(F.col("_is_start"), F.col("seq"))).over(block).alias("_first_start"),
+        F.max(F.when(F.col("_is_end"), F.col("seq"))).over(block).alias("_last_end"),
     )
 
 
-def _marker_lines(bike_logs: DataFrame) -> DataFrame:
-    log = F.col("log")
-    return distinct_lines(bike_logs, {"_is_start": L.is_start_marker(log), "_is_end": L.is_end_marker(log)})
+def _extent(condition: Column) -> Column:
+    """Number, first and last position of the lines that meet a condition, as one struct."""
+    seq = F.when(condition, F.col("seq"))
+    return F.struct(F.count(seq).alias("lines"), F.min(seq).alias("first_seq"), F.max(seq).alias("last_seq"))
 
 
-def open_ride_buffers(bike_logs: DataFrame, staged_logs: DataFrame | None = None) -> DataFrame:
+def open_ride_buffers(
+    bike_logs: DataFrame, staged_logs: DataFrame | None = None, *, block_bits: int = scan.DEFAULT_BLOCK_BITS
+) -> DataFrame:
     """Per bike, the lines still waiting for an end marker at the end of the input.
 
     Held lines are those from the first start marker on that come after the
-    last end marker, so plain per-source aggregates find them without an
-    ordered scan.
+    last end marker. They are counted within seq blocks first, so a busy bike's
+    lines are spread over many tasks and only its blocks meet in one.
     """
-    lines = _marker_lines(bike_logs)
-    bounds = _stream_bounds(lines)
-    held = lines.join(bounds, "source_id", "inner").where(
-        ~F.col("_is_end")
-        & F.col("first_start").isNotNull()
-        & (F.col("seq") >= F.col("first_start"))
-        & (F.col("last_end").isNull() | (F.col("seq") > F.col("last_end")))
+    tail = ~F.col("_is_end") & (F.col("_last_end").isNull() | (F.col("seq") > F.col("_last_end")))
+    blocks = _marker_blocks(bike_logs, block_bits).groupBy("source_id", scan.BLOCK).agg(
+        F.sum(F.col("_is_start").cast("long")).alias("starts"),
+        F.count("_last_end").alias("ends"),
+        _extent(tail).alias("tail"),
+        _extent(tail & (F.col("seq") >= F.col("_first_start"))).alias("started_tail"),
+    )
+    bounds = blocks.groupBy("source_id").agg(
+        F.min(F.when(F.col("starts") > 0, F.col(scan.BLOCK))).alias("start_block"),
+        F.max(F.when(F.col("ends") > 0, F.col(scan.BLOCK))).alias("end_block"),
+        F.sum("starts").alias("n_starts"),
+    )
+    block = F.col(scan.BLOCK)
+    held = blocks.join(bounds, "source_id").where(
+        (block >= F.col("start_block")) & (F.col("end_block").isNull() | (block >= F.col("end_block")))
     )
+    held = held.withColumn("held", F.when(block == F.col("start_block"), F.col("started_tail")).otherwise(F.col("tail")))
     summary = held.groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("held_lines"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
+        F.sum("held.lines").alias("held_lines"),
+        F.min("held.first_seq").alias("first_seq"),
+        F.max("held.last_seq").alias("last_seq"),
         F.max("n_starts").alias("n_starts"),
-    )
+    ).where(F.col("held_lines") > 0)
     bases = ride_bases(staged_logs)
     if bases is not None:
         summary = summary.join(bases, "source_id", "left")
@@ -400,14 +415,19 @@ def open_ride_buffers(bike_logs: DataFrame, staged_logs: DataFrame | None = None
     )
 
 
-def dropped_lead_lines(bike_logs: DataFrame) -> DataFrame:
+def dropped_lead_lines(bike_logs: DataFrame, *, block_bits: int = scan.DEFAULT_BLOCK_BITS) -> DataFrame:
     """Per bike, the lines before its first start marker (all lines if it has none)."""
-    lines = _marker_lines(bike_logs)
-    bounds = _stream_bounds(lines).select("source_id", "first_start")
-    lead = lines.join(bounds, "source_id", "inner").where(
-        F.col("first_start").isNull() | (F.col("seq") < F.col("first_start"))
+    blocks = _marker_blocks(bike_logs, block_bits).groupBy("source_id", scan.BLOCK).agg(
+        F.count("_first_start").alias("starts"),
+        _extent(F.col("_first_start").isNull() | (F.col("seq") < F.col("_first_start"))).alias("lead"),
+    )
+    first = blocks.where("starts > 0").groupBy("source_id").agg(F.min(scan.BLOCK).alias("start_block"))
+    lead = blocks.join(first, "source_id", "left").where(
+        F.col("start_block").isNull() | (F.col(scan.BLOCK) <= F.col("start_block"))
     )
-    return lead.groupBy("source_id").agg(F.count(F.lit(1)).alias("dropped_lines"), F.max("seq").alias("last_seq"))
+    return lead.groupBy("source_id").agg(
+        F.sum("lead.lines").alias("dropped_lines"), F.max("lead.last_seq").alias("last_seq")
+    ).where(F.col("dropped_lines") > 0)
 
 
 def new_riders(
@@ -417,16 +437,17 @@ def new_riders(
 
     ``profile_lines`` has ``source_id, seq, time, profile`` (the parsed JSON).
     Earliest is by (time, source_id, seq) with NULL times last. The minimum is
-    a partial aggregate, so a rider seen on many bikes is combined map-side.
+    a partial aggregate, so a rider seen on many bikes is combined map-side,
+    and known riders are left out only after it, when each has one row.
     """
     with_id = profile_lines.where(F.col("profile").getField("user_id").isNotNull()).select(
         F.col("profile").getField("user_id").alias("user_id"), "time", "source_id", "seq", "profile"
     )
-    unknown = with_id.join(users.select("user_id"), "user_id", "left_anti")
-    first = unknown.groupBy("user_id").agg(
+    first = with_id.groupBy("user_id").agg(
         F.min(F.struct(F.col("time").isNull().alias("late"), "time", "source_id", "seq", "profile")).alias("f")
     )
-    return first.select(*P.rider_columns(F.col("f").getField("profile"), as_of))
+    unknown = first.join(users.select("user_id"), "user_id", "left_anti")
+    return unknown.select(*P.rider_columns(F.col("f").getField("profile"), as_of))
 
 
 def ride_profile_lines(
