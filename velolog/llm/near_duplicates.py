@@ -59,9 +59,9 @@ def sketch(own: np.ndarray) -> np.ndarray:
     """Parities of the shingles that fall on each bit, as whole numbers.
 
     Sets of a size band have sketches of equal length: a power of two, at least
-    64 bits and one for each shingle.
+    four bits for each shingle, so that few differences cancel out.
     """
-    bits = max(64, 1 << (len(own) - 1).bit_length())
+    bits = max(64, 4 << (len(own) - 1).bit_length())
     odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -128,8 +128,8 @@ def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([names, values], ["set", "shingles"])
 
 
-def possible(least: int) -> Column:
-    """Whether sets ``a`` and ``b`` can reach the similarity, by their sizes and sketches."""
+def bits_apart() -> Column:
+    """In how many bits the sketches of sets ``a`` and ``b`` differ."""
 
     def folded(own: str, other: str) -> Column:
         # A sketch twice as long as the other becomes as short: both halves' bits fall together.
@@ -138,10 +138,14 @@ def possible(least: int) -> Column:
         return F.when(F.size(own) > F.size(other), F.zip_with(*parts, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(own))
 
     pairs = F.zip_with(folded("a.sketch", "b.sketch"), folded("b.sketch", "a.sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(pairs, F.lit(0), lambda total, x: total + x)
+    return F.aggregate(pairs, F.lit(0), lambda total, x: total + x)
+
+
+def possible(least: int) -> Column:
+    """Whether sets ``a`` and ``b`` can reach the similarity, by their sizes and sketches."""
     similar_size = 100 * F.least("a.n", "b.n") >= least * F.greatest("a.n", "b.n")
     # inter / union >= least / 100 leaves (100 - least) / (100 + least) of both sizes to differ.
-    return F.when(similar_size, apart * (100 + least) <= (F.col("a.n") + F.col("b.n")) * (100 - least)).otherwise(False)
+    return F.when(similar_size, bits_apart() * (100 + least) <= (F.col("a.n") + F.col("b.n")) * (100 - least)).otherwise(False)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, ids: DataFrame, least: int) -> DataFrame:
@@ -160,6 +164,8 @@ def verified(pairs: DataFrame, texts: DataFrame, ids: DataFrame, least: int) ->
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     pairs = stored(pairs, "pairs")
+    if pairs.isEmpty():
+        return pairs
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = ids.join(ends, "set", "left_semi").select("id").distinct()
     found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["id"]), "left_semi").select("text")
@@ -215,14 +221,19 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
     turns = F.posexplode(F.array(*[F.struct(f"lead{i}.set", f"lead{i}.n", f"lead{i}.sketch") for i in range(LEADS)]))
     b = leads.select("meeting", turns.alias("turn", "lead")).select("meeting", "turn", "lead.*").alias("b")
     met_lead = groups.alias("a").join(b, "meeting").filter((F.col("a.set") != F.col("b.set")) & possible(least))
-    close = (
+    close = stored(
         met_lead.groupBy("turn", F.col("a.set").alias("a"))
-        .agg(F.min_by("b.set", F.struct(F.abs(F.col("a.n") - F.col("b.n")), "b.set")).alias("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        .agg(F.min_by("b.set", F.struct(bits_apart(), "b.set")).alias("b"))
+        .select("turn", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
+        "close",
     )
-    links = verified(close, texts, ids, least)
+    links = verified(close.filter("turn = 0").select("a", "b").distinct(), texts, ids, least)
     roots = components(links)
+    # The other leads, only where the first one left sets apart.
+    others = verified(apart_in(close.filter("turn > 0"), roots).distinct(), texts, ids, least)
+    if not others.isEmpty():
+        links = links.union(others)
+        roots = components(links)
 
     # Then, all sets that meet but are still apart.
     apart = stored(split_groups(groups, roots), "apart")
@@ -233,6 +244,14 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
     return roots if more.isEmpty() else components(links.union(more))
 
 
+def apart_in(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) that are not in one component."""
+    for end in ("a", "b"):
+        root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        pairs = pairs.join(root, end, "left")
+    return pairs.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
+
 def split_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
     """``groups`` with each set's ``root``, without the groups that are in one component."""
     placed = groups.join(roots, groups["set"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set")).drop("node")
