@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velolog.functions import lines as L
+from velolog.functions import numeric as N
+from velolog.functions import profiles as P
 from velolog.schemas import RIDE_COLUMNS, STAGED_COLUMNS
 
 
@@ -66,3 +69,40 @@ def remove_rides(rides: DataFrame, ride_ids: DataFrame) -> DataFrame:
     return rides.select(*RIDE_COLUMNS).join(ride_ids.select("ride_id").distinct(), "ride_id", "left_anti").select(
         *RIDE_COLUMNS
     )
+
+
+def bike_usage(rides: DataFrame, bike_logs: DataFrame) -> DataFrame:
+    """Rides, riders, time in use and energy of each bike, with its latest known serial.
+
+    A ride counts once, however often and for however many riders it is stored.
+    """
+    bike = F.shiftright("ride_id", 32).alias("source_id")
+    per_ride = rides.groupBy("ride_id").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.max("total_power_kilojoules").alias("kilojoules"),
+    )
+    usage = per_ride.groupBy(bike).agg(
+        F.count(F.lit(1)).alias("number_of_rides"),
+        F.sum(F.unix_seconds("end_time") - F.unix_seconds("start_time")).alias("seconds_in_use"),
+        (F.sum(N.cents(F.col("kilojoules"))) / 100).alias("total_power_kilojoules"),
+        F.max("end_time").alias("last_used"),
+    )
+    riders = rides.groupBy(bike).agg(F.count_distinct("user_id").alias("number_of_riders"))
+    serial = P.profile_struct(F.col("log")).getField("bike_serial")
+    serials = (
+        bike_logs.where(L.is_system(F.col("log")))
+        .select("source_id", "seq", serial.alias("bike_serial"))
+        .where(F.col("bike_serial").isNotNull())
+        .groupBy("source_id")
+        .agg(F.max(F.struct("seq", "bike_serial")).getField("bike_serial").alias("bike_serial"))
+    )
+    return usage.join(riders, "source_id").join(serials, "source_id", "left").select(
+        "source_id",
+        "bike_serial",
+        "number_of_rides",
+        "number_of_riders",
+        "seconds_in_use",
+        "total_power_kilojoules",
+        "last_used",
+    )

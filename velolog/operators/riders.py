@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolog.functions import calendar as C
+from velolog.functions import numeric as N
 from velolog.operators.lines import DEFAULT_AS_OF
 from velolog.operators.rides import new_riders
 from velolog.schemas import USER_COLUMNS
@@ -41,3 +42,24 @@ def rider_current_ages(users: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Data
     return users.select(
         "user_id", F.col("age").alias("stored_age"), C.age_on(F.col("date_of_birth"), as_of).alias("current_age")
     )
+
+
+def rider_ride_history(rides: DataFrame) -> DataFrame:
+    """Each rider's ride rows, energy and mean heart rate per week, for trend charts.
+
+    Weeks begin on Monday, by the UTC date of the ride's start. Rows count as
+    stored, as in the rider summary.
+    """
+    weekly = rides.groupBy("user_id", F.to_date(F.date_trunc("week", "start_time")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("number_of_rides"),
+        F.sum(N.cents(F.col("total_power_kilojoules"))).alias("_cents"),
+        F.sum("avg_heart_rate_bpm").alias("_hr"),
+        F.count("avg_heart_rate_bpm").alias("_measured"),
+    )
+    return weekly.select(
+        "user_id",
+        "week_start",
+        "number_of_rides",
+        (F.col("_cents") / 100).alias("total_power_kilojoules"),
+        N.ratio_round_half_up(F.col("_hr"), F.col("_measured")).alias("avg_heart_rate_bpm"),
+    )

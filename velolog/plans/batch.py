@@ -266,6 +266,14 @@ def rider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.rider_summary(_t(spark, data_dir, "rides"), _t(spark, data_dir, "users"))
 
 
+def rider_ride_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.rider_ride_history(_t(spark, data_dir, "rides"))
+
+
+def bike_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RT.bike_usage(_t(spark, data_dir, "rides"), _t(spark, data_dir, "bike_logs"))
+
+
 def rider_info_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.rider_info_lookups(
         _t(spark, data_dir, "api_calls"), _t(spark, data_dir, "rides"), _t(spark, data_dir, "users")
