@@ -75,6 +75,17 @@ def test_repeats_match_every_window_compared(docs, texts):
     assert sorted(found, key=str) == sorted(want, key=str)
 
 
+def test_repeated_passages_of_short_words_go(spark):
+    shared, few, unspaced = " ".join(prose(20, 55).split()), prose(21, 30), "".join(prose(22, 200).split())
+    short = " ".join(w[:2] for w in prose(23, 51).split())  # 152 bytes
+    rows = [f"{prose(30, 40)} {shared} end", f"{prose(31, 20)}\n{shared.replace(' ', chr(10), 9)} {few} stop", f"{few} {prose(32, 9)}"]
+    rows += [f"so {short}", f"{short} no", f"x{unspaced}", f"yz{unspaced}z", None, " \n"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(docs).collect()}
+    want = [f"{prose(30, 40)} end", f"{prose(31, 20)}\n{few} stop", rows[2], "so ", "no", "x", "yzz", "", " \n"]
+    assert found == dict(enumerate(want))
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {}
     for name, text, *_ in texts:

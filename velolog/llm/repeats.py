@@ -1,4 +1,4 @@
-"""Remove long byte strings that occur more than once in a corpus.
+"""Find and remove long strings that occur more than once in a corpus.
 
 A suffix array built by prefix doubling ranks every position by ever longer
 strings and stops at a threshold. Ranking each byte of a corpus would shuffle
@@ -24,8 +24,11 @@ from velolog.llm.storage import stored
 
 GRAM = 128
 PIECE = 16  # windows
+WORD = 8  # bytes that a word counts at least, with the space after it
+UNSPACED = 64  # bytes, more than words of prose have
 _RANDOM = np.random.default_rng(20240115).integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+_SPACES = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
 @cache
@@ -91,14 +94,56 @@ def text_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def rank_texts(length: int):
+def words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text begins and ends."""
+    edges = np.flatnonzero(np.diff(_SPACES[np.frombuffer(data, np.uint8)], prepend=True, append=True))
+    return edges[::2], edges[1::2]
+
+
+def word_places(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins in ``spaced_bytes``, and the bytes it has there."""
+    width = np.maximum(stop - start + 1, WORD)
+    return np.cumsum(width) - width, width
+
+
+def spaced_bytes(text: str | None) -> bytes:
+    """The text's words, each with spaces after it up to ``WORD`` bytes, and one at least."""
+    data = text_bytes(text)
+    start, stop = words(data)
+    begin, width = word_places(start, stop)
+    spaced = np.full(width.sum(), ord(" "), np.uint8)
+    size = stop - start
+    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    spaced[np.repeat(begin, size) + within] = np.frombuffer(data, np.uint8)[np.repeat(start, size) + within]
+    return spaced.tobytes()
+
+
+def repeated_words(data: bytes, repeated: np.ndarray) -> np.ndarray:
+    """Which bytes of a text go, given those of its ``spaced_bytes`` that are repeated.
+
+    Words go as a whole, with the space after them. What is too long for a word,
+    such as text in a script without spaces, is cut at any byte.
+    """
+    gone = np.zeros(len(data), bool)
+    if repeated.any():
+        start, stop = words(data)
+        begin, width = word_places(start, stop)
+        whole = np.logical_and.reduceat(repeated, begin)
+        gone = np.repeat(whole, np.diff(np.append(start, len(data))))
+        gone = np.append(np.full(start[0], whole[0]), gone)
+        for i in np.flatnonzero(~whole & (width > UNSPACED)):
+            gone[start[i] : stop[i]] = repeated[begin[i] : begin[i] + stop[i] - start[i]]
+    return gone
+
+
+def rank_texts(length: int, read: Callable[[str | None], bytes]):
     """Each document's runs by gram and by all their bytes, with how often they occur in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, grams, wholes, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for row, text in enumerate(batch.column(1)):
-                if len(data := text_bytes(text.as_py())) >= length:
+                if len(data := read(text.as_py())) >= length:
                     *_, gram, whole = ranked_runs(Bytes(data), length)
                     whole, first, count = np.unique(whole, return_index=True, return_counts=True)
                     at.append(np.full(len(whole), row))
@@ -111,7 +156,7 @@ def rank_texts(length: int):
     return run
 
 
-def run_bytes(length: int):
+def run_bytes(length: int, read: Callable[[str | None], bytes]):
     """The bytes of the wanted runs of each text, and how far its first window starts before the gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +164,7 @@ def run_bytes(length: int):
             found = []
             for text, wanted in zip(batch.column(0), batch.column(1), strict=True):
                 wanted = {w["run"]: w["n"] for w in wanted.as_py()}
-                if len(data := text_bytes(text.as_py())) < length:
+                if len(data := read(text.as_py())) < length:
                     continue
                 for first, last, at, gram, whole in zip(*(x.tolist() for x in ranked_runs(Bytes(data), length)), strict=True):
                     if (n := wanted.pop(whole, None)) is not None:
@@ -178,8 +223,8 @@ def rank_windows(length: int):
     return run
 
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """For each document, its runs with repeated windows.
+def repeated_windows(texts: DataFrame, length: int, read: Callable[[str | None], bytes]) -> DataFrame:
+    """For each document, its runs with repeated windows, in the bytes that ``read`` gives for its text.
 
     ``marks`` lists runs and the windows that are repeated, as ranges of how far
     they start before the gram.
@@ -188,7 +233,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     # More than one place: two different runs, or one that occurs more than once.
     several = lambda: (F.min("run") != F.max("run")) | (F.max("n") > 1)
 
-    ranked = stored(texts.mapInArrow(rank_texts(length), "doc_id long, gram long, run long, n long"), "runs")
+    ranked = stored(texts.mapInArrow(rank_texts(length, read), "doc_id long, gram long, run long, n long"), "runs")
     again = ranked.groupBy("gram").agg(F.sum("n").alias("all")).filter(F.col("all") > 1).select("gram")
     repeated = stored(ranked.join(again, "gram", "left_semi"), "repeated")
     kinds = stored(repeated.groupBy("gram", "run").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id")), "kinds")
@@ -201,7 +246,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
         .agg(F.collect_list(F.struct("run", "n")).alias("wanted"))
     )
     source = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["id"])).select("text", "wanted")
-    parts = stored(source.mapInArrow(run_bytes(length), "gram long, run long, n long, before long, data binary"), "parts")
+    parts = stored(source.mapInArrow(run_bytes(length, read), "gram long, run long, n long, before long, data binary"), "parts")
 
     pieces = stored(parts.mapInArrow(rank_pieces(length), "run long, n long, piece long, inner long, outer long"), "pieces")
     shared = pieces.groupBy("inner").agg(several().alias("several")).filter("several").select("inner")
@@ -245,10 +290,16 @@ def covered(data: bytes, marks: list[dict], length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def each_text(docs: DataFrame, length: int, values: Callable[[bytes, np.ndarray], tuple], new: list) -> DataFrame:
-    """``docs`` without ``text`` but with ``values`` of each text's bytes and of which are repeated."""
+def each_text(
+    docs: DataFrame,
+    length: int,
+    values: Callable[[bytes, np.ndarray], tuple],
+    new: list,
+    read: Callable[[str | None], bytes] = text_bytes,
+) -> DataFrame:
+    """``docs`` without ``text`` but with ``values`` of each text's bytes and of which bytes of ``read`` are repeated."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    marks = repeated_windows(texts, length)
+    marks = repeated_windows(texts, length, read)
     kept = [c for c in docs.columns if c != "text"]
     rows = docs.join(marks, docs["doc_id"].eqNullSafe(marks["id"]), "left").select(
         *[docs[c] for c in kept], docs["text"], marks["marks"].alias("repeated runs")
@@ -260,8 +311,8 @@ def each_text(docs: DataFrame, length: int, values: Callable[[bytes, np.ndarray]
             for start in range(0, batch.num_rows, 500):
                 part, found = batch.slice(start, 500), []
                 for text, own in zip(part.column(len(kept)), part.column(len(kept) + 1), strict=True):
-                    data = text_bytes(text.as_py())
-                    found.append(values(data, covered(data, own.as_py(), length)))
+                    text = text.as_py()
+                    found.append(values(text_bytes(text), covered(read(text), own.as_py(), length)))
                 types = [pa.string() if f.dataType.typeName() == "string" else pa.int64() for f in schema.fields[len(kept) :]]
                 columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(types)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *columns], schema.names)
@@ -274,19 +325,25 @@ def remaining(data: bytes, repeated: np.ndarray) -> bytes:
 
 
 def remove_repeats(docs: DataFrame, *, length: int = 400) -> DataFrame:
-    """``docs`` with every byte removed from ``text`` that a repeated string of ``length`` bytes covers.
-
-    A string is repeated if it starts anywhere else, in the same text or another;
-    all are judged on the input. Null texts become empty; a character cut in two
-    goes as a whole. Repeated rows repeat each other. ``length`` is at least
-    ``GRAM`` + ``PIECE``.
+    """``docs`` with every passage removed from ``text`` that also starts anywhere else, in the same text or another.
+
+    A passage has at least ``length`` bytes, where a word and the space after it
+    count ``WORD`` bytes or more: any 50 words are one by default, however short,
+    and so are 400 bytes without a space. Kinds of white space are not told
+    apart. All are judged on the input. Null texts become empty; a character cut
+    in two goes as a whole. Repeated rows repeat each other. ``length`` is at
+    least ``GRAM`` + ``PIECE``.
     """
-    cut = each_text(docs, length, lambda data, gone: (remaining(data, gone).decode("utf-8", "ignore"),), [F.lit("").alias("text")])
+
+    def values(data: bytes, repeated: np.ndarray) -> tuple:
+        return (remaining(data, repeated_words(data, repeated)).decode("utf-8", "ignore"),)
+
+    cut = each_text(docs, length, values, [F.lit("").alias("text")], spaced_bytes)
     return cut.select(*docs.columns)
 
 
 def repeat_report(docs: DataFrame, *, length: int = 400) -> DataFrame:
-    """How many bytes ``remove_repeats`` takes from each document, in how many spans, and a digest of the rest."""
+    """How many bytes of each document repeated strings of ``length`` bytes cover, in how many spans, and a digest of the rest."""
     new = [F.lit(0).cast("long").alias(c) for c in ("n_bytes", "n_removed", "n_spans")] + [F.lit("").alias("kept_sha256")]
 
     def values(data: bytes, gone: np.ndarray) -> tuple:
