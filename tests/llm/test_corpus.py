@@ -182,6 +182,24 @@ def test_main_text_leaves_the_rest_out(tag):
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<html><head><title>T</title><body><p>%s</p></body></html>", "%s"),
+        ("<head><title>T</title><h1>Top</h1><p>%s", "Top %s"),
+        ("<title>T</title><head><meta charset=utf-8>%s", "%s"),
+        ('<body><div><p class="notice">Mind this<p>%s<p>Last</div>', "%s Last"),
+        ('<body><ul><li class="ad">Buy<li>%s</ul>', "%s"),
+        ('<body><dl><dt class="ad">Buy<dd>%s</dl>', "%s"),
+        ('<body><table><tr class="ad"><td>Buy<tr><td>%s<td class="ad">Buy</table><p>Last', "%s Last"),
+        ('<body><ul><li>One<ul><li class="ad">Buy</ul>%s</ul>', "One %s"),
+    ],
+)
+def test_main_text_where_end_tags_are_left_out(html, text):
+    body = prose(10, 60)
+    assert html_text.main_text(html % body) == text % body
+
+
 def test_quality_counts():
     eight = " ".join(WORDS[:8])
     assert quality.measure(f"{eight}\n{eight}\nx # é") == (19, 35, 1, 1, 16, 3)

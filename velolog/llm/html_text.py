@@ -34,6 +34,24 @@ BLOCKS = frozenset(
 # Blocks that can hold a whole article.
 REGIONS = frozenset("body main article section div td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+TABLE = frozenset("table caption tbody thead tfoot tr td th".split())
+CELLS = frozenset("td th caption".split())
+IN_HEAD = frozenset("title base link meta script style noscript template".split())
+# Elements whose end tag may be left out: what begins after them and ends them, and what around it keeps them open.
+_LISTS, _ROWS = frozenset("ul ol menu".split()) | CELLS, frozenset("tbody thead tfoot".split())
+_AFTER_P = (BLOCKS - TABLE | {"table", "nav", "aside", "footer", "form", "menu", "dialog", "fieldset"}) - {"br", "html", "body"}
+IMPLIED_ENDS = {tag: [(frozenset({"p"}), CELLS | {"button", "object", "template"})] for tag in _AFTER_P}
+for _tags, _ended, _around in [
+    ("li", {"li"}, _LISTS),
+    ("dt dd", {"dt", "dd"}, CELLS | {"dl"}),
+    ("td th", CELLS, {"tr", "table"}),
+    ("tr", {"tr", "caption"}, {"table"}),
+    ("tbody thead tfoot", _ROWS | {"caption"}, {"table"}),
+    ("option", {"option"}, {"select", "optgroup"}),
+    ("optgroup", {"optgroup", "option"}, {"select"}),
+]:
+    for _tag in _tags.split():
+        IMPLIED_ENDS[_tag] = [(frozenset(_ended), frozenset(_around)), *IMPLIED_ENDS.get(_tag, [])]
 # Names in class, id or role that mark boilerplate, as whole words of the name.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu\w*|"
@@ -80,9 +98,27 @@ class PageLines(HTMLParser):
             self.lines.append(Line(text, self.tags, inner, article))
         self.pieces, self.tags = [], 0
 
+    def end_implied(self, tag: str) -> None:
+        """Close the elements that HTML ends where ``tag`` begins."""
+        if self.open and self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
+        elif tag == "body" or (tag in BLOCKS and not any(e.tag in ("noscript", "template") for e in self.open)):
+            self.close_open(frozenset({"head"}), frozenset({"body"}))
+        for ended, around in IMPLIED_ENDS.get(tag, ()):
+            self.close_open(ended, around)
+
+    def close_open(self, ended: frozenset[str], around: frozenset[str]) -> None:
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i].tag in ended:
+                del self.open[i:]
+                return
+            if self.open[i].tag in around:
+                return
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             self.end_line()
+        self.end_implied(tag)
         self.tags += 1
         if tag in VOID:
             return
@@ -108,9 +144,12 @@ class PageLines(HTMLParser):
                 del self.open[i:]
                 break
             if self.open[i].region and tag not in REGIONS | SKIPPED | {"html"}:
-                break  # a stray end tag doesn't close the region around it
+                if tag not in (TABLE if self.open[i].tag == "td" else BLOCKS - {"p"}):
+                    break  # a stray end tag doesn't close the region around it
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1].tag == "head" and not data.isspace():
+            self.open.pop()  # text begins the body
         if not (self.open and self.open[-1].skipped):
             self.pieces.append(data)
 
