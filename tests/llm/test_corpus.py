@@ -182,6 +182,27 @@ def test_main_text_leaves_the_rest_out(tag):
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<div class="site-content has-sidebar"><p>%s</p></div>', "%s"),
+        ('<div class="no-sidebar"><article><p>%s</p></article><div class="sidebar">Buy</div></div>', "%s"),
+        ('<div class="sidebar-layout"><main><p>%s</p></main></div><div class="sidebar"><p>Buy</p></div>', "%s"),
+        ('<div id="widget-area"><div class="sidebar">Buy</div><p>%s</p></div>', "%s"),
+        ('<article><div class="entry-header"><h1>Top</h1></div><p>%s</p></article>', "Top %s"),
+        ('<article><div class="header"><h1>Top</h1></div><div class="social-text"><p>%s</p></div></article>', "Top %s"),
+        ('<div class="header">Site</div><div class="post-header"><h1>Top</h1></div><p>%s</p>', "Top %s"),
+        ('<div class="ad"><p>' + prose(12, 300) + "</p></div><article><p>%s</p></article>", "%s"),
+        ("<ul>" + "<li><a href=/>Another page</a>" * 60 + '</ul><article><h1>Top</h1><div class="social-text"><p>%s</p></div></article>', "Top %s"),
+        ('<article><p>%s</p></article><div class="related"><article><p>Other</p></article></div>', "%s"),
+        ('<article><p>%s</p><div class="comments"><p>' + prose(11, 300) + "</p></div></article>", "%s"),
+    ],
+)
+def test_main_text_in_elements_with_misleading_names(html, text):
+    body = prose(10, 60)
+    assert html_text.main_text(f"<body>{html % body}</body>") == text % body
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -6,13 +6,15 @@ text to tags, smoothed over neighbouring lines by a Gaussian, is high in prose
 and low in menus and link lists; a threshold from the page's own ratios splits
 the lines into the two clusters. The content region is the smallest part of the
 page that holds the prose, and everything in it is kept but what its tags or
-names mark as something else.
+names mark as something else. A name counts only if the page's article or most
+of its prose is not in the element.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -60,6 +62,13 @@ MARKS = re.compile(
     r"widgets?|toolbar|skip)(?=$|[\s_-])",
     re.I,
 )
+# Names that say what an element has beside it or lacks, and those of an article's own header.
+NO_MARKS = re.compile(
+    r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without)[_-]\S*|(?:entry|post|article|story|content|page|section)[_-]+header(?=$|[\s_-]))",
+    re.I,
+)
+HEADERS = re.compile(r"header|masthead", re.I)
+REPLIES = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.I)
 SPREAD = 2  # lines, the Gaussian's standard deviation
 
 
@@ -69,6 +78,7 @@ class Line:
     tags: int
     regions: tuple[int, ...]  # the region elements around it, outermost first
     article: int  # the number of the outermost article or main element around it, 0 for none
+    marked: tuple[int, ...]  # the elements around it whose names mark boilerplate
 
 
 @dataclass
@@ -77,27 +87,38 @@ class Element:
     skipped: bool
     region: int = 0
     article: int = 0
+    marked: int = 0
 
 
 @dataclass
 class PageLines(HTMLParser):
-    """Collects the lines of a page from parser events; skipped elements give none."""
+    """Collects the lines of a page from parser events; skipped elements give none.
+
+    Elements whose names mark boilerplate are numbered and skipped, but for those in ``kept``.
+    """
 
+    kept: Container[int] = ()
     lines: list[Line] = field(default_factory=list)
 
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
         self.pieces: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.marks = 0
+        self.unread = 0  # characters in elements skipped for their names
+        self.replies: set[int] = set()  # marked elements that hold what readers wrote
+        self.around: dict[int, tuple[int, ...]] = {}  # the marked elements around each article
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             inner = tuple(e.region for e in self.open if e.region)
             article = next((e.article for e in self.open if e.article), 0)
-            self.lines.append(Line(text, self.tags, inner, article))
+            self.lines.append(Line(text, self.tags, inner, article, self.marked()))
         self.pieces, self.tags = [], 0
 
+    def marked(self) -> tuple[int, ...]:
+        return tuple(e.marked for e in self.open if e.marked)
+
     def end_implied(self, tag: str) -> None:
         """Close the elements that HTML ends where ``tag`` begins."""
         if self.open and self.open[-1].tag == "head" and tag not in IN_HEAD:
@@ -123,16 +144,26 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         around = bool(self.open) and self.open[-1].skipped
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        names = NO_MARKS.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
         hidden = any(k == "hidden" for k, _ in attrs)
         in_article = any(e.article for e in self.open)
-        marked = tag not in ("html", "body", "article", "main") and bool(MARKS.search(names))
-        marked |= tag == "article" and bool(re.search(r"comment|reply", names, re.I))
-        element = Element(tag, around or tag in SKIPPED or hidden or marked or (tag == "header" and not in_article))
+        if tag in ("article", "main"):
+            marked = tag == "article" and bool(re.search(r"comment|reply", names, re.I))
+        else:
+            marked = tag not in ("html", "body") and bool(MARKS.search(HEADERS.sub("", names) if in_article else names))
+        element = Element(tag, around or tag in SKIPPED or hidden or (tag == "header" and not in_article))
+        if marked:
+            self.marks += 1
+            element.marked = self.marks
+            element.skipped |= self.marks not in self.kept
+            if REPLIES.search(names):
+                self.replies.add(self.marks)
         if tag in REGIONS:
             self.regions += 1
             element.region = self.regions
-            element.article = self.regions if tag in ("article", "main") else 0
+            if tag in ("article", "main") and not marked:
+                element.article = self.regions
+                self.around[self.regions] = self.marked()
         self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -152,6 +183,8 @@ class PageLines(HTMLParser):
             self.open.pop()  # text begins the body
         if not (self.open and self.open[-1].skipped):
             self.pieces.append(data)
+        elif any(e.marked for e in self.open):
+            self.unread += len(data)
 
 
 def prose(lines: list[Line]) -> np.ndarray:
@@ -164,15 +197,49 @@ def prose(lines: list[Line]) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.mean())
 
 
+def page_lines(html: str, kept: Container[int] = ()) -> PageLines:
+    page = PageLines(kept)
+    page.feed(html)
+    page.close()
+    page.end_line()
+    return page
+
+
+def misnamed(page: PageLines) -> set[int]:
+    """Elements that hold the article, whatever their names say, in a page read with all its marked elements.
+
+    The article is what stands in article and main elements. In a page without
+    them it is the prose.
+    """
+    lines = [line for line in page.lines if line.article]
+    if not lines and page.lines:
+        lines = [line for line, kept in zip(page.lines, prose(page.lines), strict=True) if kept]
+    free, held, inside = 0, 0, Counter()
+    wrappers: set[int] = set()
+    for line in lines:
+        around = page.around.get(line.article, ())
+        if line.marked == around:
+            held += len(line.text) if around else 0
+            free += 0 if around else len(line.text)
+        wrappers.update(around)
+        for mark in line.marked:
+            inside[mark] += len(line.text)
+    total = sum(len(line.text) for line in lines)
+    # Readers may write more than the author, so their part counts only if there is hardly anything else.
+    most = {mark for mark, n in inside.items() if n > total * (0.9 if mark in page.replies else 0.5)}
+    return most | (wrappers if held > free else set())
+
+
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in page order, joined by single spaces.
 
     Empty for a null or empty page and for one without text.
     """
-    page = PageLines()
-    page.feed(html or "")
-    page.close()
-    page.end_line()
+    page = page_lines(html or "")
+    # Only then can an element skipped for its name hold the article or most of the prose.
+    if page.unread and (any(page.around.values()) or page.unread >= sum(len(line.text) for line in page.lines if line.article)):
+        if kept := misnamed(page_lines(html or "", range(1, page.marks + 1))):
+            page = page_lines(html or "", kept)
     lines = page.lines
     if not lines:
         return ""
