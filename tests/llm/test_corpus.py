@@ -155,6 +155,13 @@ def test_licences_are_found_in_place(spark):
     assert found[4]["n_words"] == 0 and found[4]["first_word"] is None
 
 
+def test_licences_are_placed_across_any_line_end(spark):
+    ends = ["\x85", "\u2028", "\u2029"]
+    rows = [(i, f"one {end} MIT License {end} two Apache License {end}") for i, end in enumerate(ends)]
+    found = licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["n_base"], r["first_word"], r["last_word"]) for r in found] == [(2, 2, 6)] * len(ends)
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 16))

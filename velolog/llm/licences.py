@@ -112,8 +112,8 @@ def scan(docs: DataFrame, *, rare: int = 8, least: float = 0.6) -> DataFrame:
 
     phrase = "|".join(NAMES)
     places = F.regexp_count("spaced", F.lit(f"(?<= )(?:{phrase})(?= )"))
-    before_first = F.regexp_extract("spaced", f"^(.*? )(?:{phrase}) ", 1)
-    before_last = F.regexp_extract("spaced", f"^(.* )(?:{phrase}) ", 1)
+    before_first = F.regexp_extract("spaced", f"(?s)^(.*? )(?:{phrase}) ", 1)
+    before_last = F.regexp_extract("spaced", f"(?s)^(.* )(?:{phrase}) ", 1)
     named = F.array_compact(F.array(*[F.when(has_phrase(F.col("spaced"), p), F.lit(label)) for p, label in NAMES.items()]))
     keys = F.array_compact(F.array(*[F.when(has_phrase(F.col("spaced"), key), F.lit(label)) for label, key, _ in NOTICES]))
     split = F.split("spaced", " ")
