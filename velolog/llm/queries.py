@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolog.llm import bpe, html_text, language, licences, mixing, near_duplicates, neighbours, quality, repeats, sharding
+from velolog.llm import (
+    bpe,
+    divergence,
+    html_text,
+    language,
+    leaks,
+    licences,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    repeats,
+    sharding,
+)
 from velolog.llm.storage import read_corpus
 
 
@@ -56,3 +69,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing long repeated strings takes from each document."""
     return repeats.repeat_report(read_corpus(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of benchmark items in each document."""
+    return leaks.leak_report(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each."""
+    return divergence.divergences(read_corpus(spark, data_dir, "documents"))
