@@ -26,6 +26,7 @@ from velolog.llm.graph import components
 from velolog.llm.storage import stored
 
 WORDS = 5
+HELD_SHINGLES = 4_000_000  # of the documents in which a task looks for frequent ones
 LEADS = 4  # sets of each group that all others are compared with first
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) | 1 for i in range(WORDS)], dtype=np.uint64)
 
@@ -66,26 +67,43 @@ def sketch(own: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def described(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Size, id and sketch of each document's set; the first row also lists the shingles frequent among them."""
+    often, counts = [], []
+    # Sets are sorted, so a range of all shingles is a slice of each.
+    for cut in np.arange(16, dtype=np.uint64) << np.uint64(60):
+        inside = [s[np.searchsorted(s, cut) : np.searchsorted(s, cut + np.uint64((1 << 60) - 1), "right")] for s in sets]
+        values, n = np.unique(np.concatenate(inside), return_counts=True)
+        frequent = n >= max(3, len(sets) / 1000)
+        often.append(values[frequent].view(np.int64))
+        counts.append(n[frequent])
+    rest = [None] * (len(sets) - 1)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(ids, pa.int64()),
+            pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+            pa.array([sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+            pa.array([np.concatenate(often), *rest], pa.list_(pa.int64())),
+            pa.array([np.concatenate(counts), *rest], pa.list_(pa.int64())),
+        ],
+        ["doc_id", "n_shingles", "set", "sketch", "often", "counts"],
+    )
+
+
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, id and sketch of each document's set; each batch's first row also lists its frequent shingles."""
+    """``described`` documents, as many at once as ``HELD_SHINGLES`` allows."""
+    ids, sets, held = [], [], 0
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        sets = [shingles(text.as_py()) for text in batch.column(1)]
-        values, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= max(3, len(sets) / 1000)
-        rest = [None] * (len(sets) - 1)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                pa.array([values[often].view(np.int64), *rest], pa.list_(pa.int64())),
-                pa.array([counts[often], *rest], pa.list_(pa.int64())),
-            ],
-            ["doc_id", "n_shingles", "set", "sketch", "often", "counts"],
-        )
+        for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids.append(name)
+            sets.append(shingles(text.as_py()))
+            held += len(sets[-1])
+            if held > HELD_SHINGLES:
+                yield described(ids, sets)
+                ids, sets, held = [], [], 0
+    if ids:
+        yield described(ids, sets)
 
 
 def first_shingles(frequent: np.ndarray, least: int):

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from velolog.session import new_run_dir
 from velolog.sources.tables import table_path
 
+BATCH_BYTES = 8 << 20  # of the rows that Python gets at once; ten thousand long texts could fill a worker's memory
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -18,6 +21,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps neither recompute the rows nor depend on executors that may be
     lost, and a compressed table takes a fraction of the disk of a checkpoint.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     path = new_run_dir(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
