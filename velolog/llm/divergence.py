@@ -22,7 +22,7 @@ BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
 SLICE_BYTES = 8 << 20  # of texts counted at once
 HELD_ROWS = 500_000  # partial counts that a task merges before it hands them on
-CELLS = 1 << 22  # of a shard's matrix
+CELLS = 1 << 16  # of a shard's matrix
 _KEYS = ["lang", "source", "term"]
 
 
