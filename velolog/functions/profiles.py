@@ -24,12 +24,15 @@ def profile_struct(log: str | Column) -> Column:
     """
     text = lines.profile_json(log)
     value, fields = strict_json(text), F.from_json(text, schemas.PROFILE_JSON)
-    typed = [
-        F.when(is_text(value, f.name), fields.getField(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType)
-        else fields.getField(f.name).alias(f.name)
-        for f in schemas.PROFILE_JSON.fields
-    ]
+    typed = []
+    for f in schemas.PROFILE_JSON.fields:
+        field = fields.getField(f.name)
+        if isinstance(f.dataType, T.StringType):
+            field = F.when(is_text(value, f.name), field)
+        elif isinstance(f.dataType, T.DoubleType):
+            # Texts such as "NaN" and "Infinity" are read as numbers.
+            field = F.when(F.abs(field) < float("inf"), field)
+        typed.append(field.alias(f.name))
     return F.when(is_object(value), F.struct(*typed))
 
 

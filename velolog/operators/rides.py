@@ -430,24 +430,30 @@ def dropped_lead_lines(bike_logs: DataFrame, *, block_bits: int = scan.DEFAULT_B
     ).where(F.col("dropped_lines") > 0)
 
 
+def first_profiles(profile_lines: DataFrame) -> DataFrame:
+    """Each rider's earliest profile: ``user_id``, its place as ``first_profile`` and the parsed ``profile``.
+
+    ``profile_lines`` has ``source_id, seq, time, profile`` (the parsed JSON).
+    Earliest is by (time, source_id, seq) with NULL times last. The minimum is
+    a partial aggregate, so a rider seen on many bikes is combined map-side.
+    """
+    place = F.struct(F.col("time").isNull().alias("late"), "time", "source_id", "seq")
+    first = profile_lines.where(F.col("profile").getField("user_id").isNotNull()).groupBy(
+        F.col("profile").getField("user_id").alias("user_id")
+    )
+    first = first.agg(F.min(F.struct(place.alias("first_profile"), "profile")).alias("f"))
+    return first.select("user_id", "f.first_profile", "f.profile")
+
+
 def new_riders(
     profile_lines: DataFrame, users: DataFrame, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Riders absent from ``users``, each from its earliest profile.
 
-    ``profile_lines`` has ``source_id, seq, time, profile`` (the parsed JSON).
-    Earliest is by (time, source_id, seq) with NULL times last. The minimum is
-    a partial aggregate, so a rider seen on many bikes is combined map-side,
-    and known riders are left out only after it, when each has one row.
+    Known riders are left out only when each rider has one row.
     """
-    with_id = profile_lines.where(F.col("profile").getField("user_id").isNotNull()).select(
-        F.col("profile").getField("user_id").alias("user_id"), "time", "source_id", "seq", "profile"
-    )
-    first = with_id.groupBy("user_id").agg(
-        F.min(F.struct(F.col("time").isNull().alias("late"), "time", "source_id", "seq", "profile")).alias("f")
-    )
-    unknown = first.join(users.select("user_id"), "user_id", "left_anti")
-    return unknown.select(*P.rider_columns(F.col("f").getField("profile"), as_of))
+    unknown = first_profiles(profile_lines).join(users.select("user_id"), "user_id", "left_anti")
+    return unknown.select(*P.rider_columns(F.col("profile"), as_of))
 
 
 def ride_profile_lines(

@@ -65,9 +65,15 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_closed_events_into(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
     """Append one event per completed ride, with its stored line count."""
     lines = R.assign_rides(read_table(spark, data_dir, "bike_logs"), read_table(spark, data_dir, "staged_logs"))
-    events = R.ride_closed_events(lines)
-    append_missing(spark, warehouse, W.RIDE_EVENTS, events, ["ride_id"])
-    return W.read(spark, warehouse, W.RIDE_EVENTS)
+    W.create_missing(spark, warehouse, W.RIDE_EVENTS)
+    known = W.read(spark, warehouse, W.RIDE_EVENTS).select("ride_id")
+    W.append_rows(R.ride_closed_events(lines).join(known, "ride_id", "left_anti"), warehouse, W.RIDE_EVENTS)
+    return ride_events(spark, warehouse)
+
+
+def ride_events(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One event per completed ride; a ride that closed in several micro-batches has all its lines counted."""
+    return W.read(spark, warehouse, W.RIDE_EVENTS).groupBy("ride_id", "source_id").agg(F.sum("line_count").alias("line_count"))
 
 
 def ride_closed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +165,7 @@ def merge_new_riders_into(spark: SparkSession, warehouse: str, fresh: DataFrame)
     """Append riders whose id the rider table lacks; stored rows stay as they are."""
     stored = W.read(spark, warehouse, W.USERS)
     inserts = checkpointed(fresh.select(*USER_COLUMNS).join(stored.select("user_id"), "user_id", "left_anti"))
-    tables.append(inserts, W.location(warehouse, W.USERS))
+    W.append_rows(inserts, warehouse, W.USERS)
     return W.read(spark, warehouse, W.USERS).select(*USER_COLUMNS)
 
 
@@ -229,6 +235,59 @@ def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- loading rides ----------------------------------------------------------------
 
 
+def load_batch_into(spark: SparkSession, warehouse: str, lines: DataFrame, batch: str, as_of: dt.date = REPORT_DATE) -> None:
+    """Bring the ride and rider tables up to the completed rides of one batch of staged lines.
+
+    ``lines`` are rows of the staging table with their ``batch`` there. A ride
+    that has closed before is summarised anew from all its lines and replaced;
+    rides that the table held before the first of these loads stay as they are,
+    and so do deleted ones. ``ride_loads`` remembers which rides those are and
+    where the lines of the others lie. It is written first, and every later
+    write skips what is there, so a batch can be stopped anywhere and repeated.
+    """
+    W.create_missing(spark, warehouse, W.RIDE_LOADS, W.USERS)
+    lines = checkpointed(lines.select(*STAGED_COLUMNS, W.BATCH))
+    closed = lines.select("ride_id", F.col(W.BATCH).alias("lines_batch")).distinct()
+    known = checkpointed(W.read(spark, warehouse, W.RIDE_LOADS).join(closed, "ride_id", "left_semi"))
+    held = W.read_rides(spark, warehouse).select("ride_id")
+    deleted = deleted_ride_ids(spark, warehouse)
+    held = (held if deleted is None else held.unionByName(deleted)).join(closed, "ride_id", "left_semi").distinct()
+    judged = closed.join(known.groupBy("ride_id").agg(F.max("held").alias("was_held")), "ride_id", "left").join(
+        held.withColumn("is_held", F.lit(True)), "ride_id", "left"
+    )
+    loads = checkpointed(judged.select("ride_id", F.coalesce("was_held", "is_held", F.lit(False)).alias("held"), "lines_batch"))
+    W.write_batch(loads, warehouse, W.RIDE_LOADS, batch)
+
+    # Earlier lines are read from the few parts of the staging table that hold some.
+    again = known.where(~F.col("held") & (F.col(W.BATCH) != batch))
+    parts = [r[0] for r in again.select("lines_batch").distinct().collect()]
+    own = lines.join(loads.where(~F.col("held")), "ride_id", "left_semi")
+    if parts:
+        earlier = W.read(spark, warehouse, W.STAGED).where(F.col(W.BATCH).isin(parts)).join(again, "ride_id", "left_semi")
+        own = own.unionByName(earlier)
+    rides = checkpointed(without_deleted(spark, warehouse, R.summarize_lines(R.readings_of_staged(own))))
+
+    _load_riders(spark, warehouse, R.first_profiles(R.staged_profile_lines(lines)), as_of)
+    if parts:
+        upsert_rides_into(spark, warehouse, rides)
+    else:
+        W.append_rides(spark, warehouse, rides.join(W.read_rides(spark, warehouse), ["ride_id", "user_id"], "left_anti"))
+
+
+def _load_riders(spark: SparkSession, warehouse: str, first: DataFrame, as_of: dt.date) -> None:
+    """Add riders that the table lacks, and replace those it took from a later profile."""
+    users = W.read(spark, warehouse, W.USERS)
+    stored = users.groupBy("user_id").agg(F.max(W.FIRST_PROFILE).alias("stored_profile"), F.lit(True).alias("stored"))
+    better = F.col("stored").isNull() | (F.col(W.FIRST_PROFILE) < F.col("stored_profile"))
+    found = first.join(stored, "user_id", "left").where(better)
+    riders = checkpointed(found.select(*P.rider_columns(F.col("profile"), as_of), W.FIRST_PROFILE, "stored"))
+    replaced = W.with_layout(riders.where("stored"), W.USERS)
+    if not replaced.isEmpty():
+        others = users.join(replaced.select(W.BUCKET).distinct(), W.BUCKET, "left_semi").join(replaced, "user_id", "left_anti")
+        tables.replace_partitions(checkpointed(others.unionByName(replaced)), W.location(warehouse, W.USERS), [W.BUCKET])
+    W.append_rows(riders.where("stored IS NULL"), warehouse, W.USERS)
+
+
 def promote_staged_rides_into(spark: SparkSession, warehouse: str) -> DataFrame:
     """Summarise each staged ride the ride table lacks; add its rows and new riders.
 
@@ -286,7 +345,7 @@ def backfill_rides_and_riders_into(spark: SparkSession, data_dir: str, warehouse
     new_lines = new_lines.join(W.read(spark, warehouse, W.STAGED).select("ride_id").distinct(), "ride_id", "left_anti")
     texts = bike_logs.where(log.isNotNull()).groupBy("source_id", "seq").agg(F.any_value("log").alias("log"))
     ride_logs = new_lines.join(texts, ["source_id", "seq"], "inner")
-    tables.append(ride_logs.select(*STAGED_COLUMNS), W.location(warehouse, W.STAGED))
+    W.append_rows(ride_logs, warehouse, W.STAGED)
     W.append_rides(spark, warehouse, new_rows)
     return new_rows
 

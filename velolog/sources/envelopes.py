@@ -63,12 +63,13 @@ def read_topic(
     bootstrap_servers: str,
     topic: str,
     *,
-    starting_offsets: str = "earliest",
+    starting_offsets: str = "latest",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The log topic as a stream of broker records (Spark's Kafka source).
 
-    The records have exactly the envelope columns, so ``decode_envelopes``
+    A new job starts at the latest record unless told otherwise; one with a
+    checkpoint goes on from there. The records have exactly the envelope columns, so ``decode_envelopes``
     and the streaming jobs take them as they are. ``options`` passes client
     settings such as ``kafka.security.protocol`` and ``kafka.sasl.mechanism``.
     Needs the Kafka connector package on the cluster.

@@ -1,10 +1,12 @@
 """The tables the jobs keep, as Parquet folders below one warehouse folder.
 
 * ``rides``: the ride table, partitioned by ``start_date``;
-* ``users``: the rider table;
-* ``staged_logs``: lines of completed rides;
+* ``users``: the rider table, in buckets of riders;
+* ``staged_logs``: lines of completed rides, partitioned by the batch that wrote them;
 * ``deleted_rides``: ids removed by request, so later loads do not restore them;
-* ``ride_events``, ``alert_outbox``: append-only event tables;
+* ``ride_events``: completed rides, partitioned like their lines;
+* ``ride_loads``: which rides the streams have loaded, from which batches of lines;
+* ``alert_outbox``: messages sent;
 * ``reports/daily``: daily report figures, partitioned by ``as_of``.
 
 A warehouse can start from a snapshot of the input tables (``bootstrap``).
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolog import schemas
-from velolog.schemas import RIDE_COLUMNS, STAGED_COLUMNS, USER_COLUMNS
+from velolog.schemas import RIDE_COLUMNS
 from velolog.sources import tables
 
 RIDES = "rides"
@@ -25,9 +27,29 @@ USERS = "users"
 STAGED = "staged_logs"
 DELETED = "deleted_rides"
 RIDE_EVENTS = "ride_events"
+RIDE_LOADS = "ride_loads"
 ALERT_OUTBOX = "alert_outbox"
 DAILY_REPORTS = "reports/daily"
 DATE_PARTITION = "start_date"
+BATCH = "batch"  # such as "staging-7" for a stream's micro-batch
+LOADED = "loaded"  # the batch of rows that no stream wrote
+BUCKET = "bucket"
+RIDER_BUCKETS = 64
+
+
+# Where a rider's row comes from, if a stream added it: the order of new riders' profiles.
+FIRST_PROFILE = "first_profile"
+USERS_LAYOUT = T.StructType(
+    [
+        *schemas.USERS.fields,
+        T.StructField(FIRST_PROFILE, T.StructType().add("late", "boolean").add("time", "timestamp").add("source_id", "long").add("seq", "long")),
+        T.StructField(BUCKET, T.IntegerType()),
+    ]
+)
+STAGED_LAYOUT = T.StructType([*schemas.STAGED_LOGS.fields, T.StructField(BATCH, T.StringType())])
+EVENTS_LAYOUT = T.StructType().add("ride_id", "long").add("source_id", "long").add("line_count", "long").add(BATCH, "string")
+LOADS_LAYOUT = T.StructType().add("ride_id", "long").add("held", "boolean").add("lines_batch", "string").add(BATCH, "string")
+LAYOUTS = {USERS: (USERS_LAYOUT, BUCKET), STAGED: (STAGED_LAYOUT, BATCH), RIDE_EVENTS: (EVENTS_LAYOUT, BATCH), RIDE_LOADS: (LOADS_LAYOUT, BATCH)}
 
 
 def location(warehouse: str, name: str) -> str:
@@ -39,7 +61,34 @@ def has(spark: SparkSession, warehouse: str, name: str) -> bool:
 
 
 def read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    return spark.read.parquet(location(warehouse, name))
+    reader = spark.read.schema(LAYOUTS[name][0]) if name in LAYOUTS else spark.read
+    return reader.parquet(location(warehouse, name))
+
+
+def with_layout(rows: DataFrame, name: str, batch: str = LOADED) -> DataFrame:
+    """``rows`` with the columns that the stored table adds, in its order."""
+    added = {
+        BATCH: F.lit(batch),
+        FIRST_PROFILE: F.lit(None).cast(USERS_LAYOUT[FIRST_PROFILE].dataType),
+        BUCKET: F.pmod(F.xxhash64("user_id"), F.lit(RIDER_BUCKETS)).cast("int"),
+    }
+    return rows.select(*[c if c in rows.columns else added[c].alias(c) for c in LAYOUTS[name][0].names])
+
+
+def append_rows(rows: DataFrame, warehouse: str, name: str) -> None:
+    tables.append(with_layout(rows, name), location(warehouse, name), [LAYOUTS[name][1]])
+
+
+def write_batch(rows: DataFrame, warehouse: str, name: str, batch: str) -> None:
+    """Make the part of ``batch`` hold these rows, so that a repeated batch adds nothing."""
+    tables.replace_partitions(with_layout(rows, name, batch), location(warehouse, name), [BATCH])
+
+
+def create_missing(spark: SparkSession, warehouse: str, *names: str) -> None:
+    for name in names:
+        if not has(spark, warehouse, name):
+            layout, partition = LAYOUTS[name]
+            tables.append(spark.createDataFrame([], layout), location(warehouse, name), [partition])
 
 
 RIDES_LAYOUT = T.StructType(schemas.RIDES.fields + [T.StructField(DATE_PARTITION, T.DateType())])
@@ -61,10 +110,8 @@ def bootstrap(spark: SparkSession, warehouse: str, data_dir: str, names: list[st
         df = tables.read_table(spark, data_dir, name)
         if name == RIDES:
             tables.overwrite(with_start_date(df), location(warehouse, RIDES), [DATE_PARTITION])
-        elif name == USERS:
-            tables.overwrite(df.select(*USER_COLUMNS), location(warehouse, USERS))
-        elif name == STAGED:
-            tables.overwrite(df.select(*STAGED_COLUMNS), location(warehouse, STAGED))
+        elif name in LAYOUTS:
+            tables.overwrite(with_layout(df, name), location(warehouse, name), [LAYOUTS[name][1]])
         else:
             tables.overwrite(df, location(warehouse, name))
 
