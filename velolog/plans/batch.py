@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velolog.operators import landing as N
 from velolog.operators import lines as L
 from velolog.operators import lookups as Q
 from velolog.operators import monitoring as M
@@ -131,6 +132,13 @@ def screen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.screen_readings(_t(spark, data_dir, "bike_logs"), REPORT_DATE)
 
 
+def alert_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bike and day, how many live alerts could go out in time."""
+    prepare(spark)
+    lines = N.first_landings(N.screened_lines(read_table(spark, data_dir, "bike_logs"), REPORT_DATE))
+    return N.alert_delay_report(N.alerts_on_landing(N.screen_on_landing(lines)))
+
+
 def heart_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.heart_rate_alerts(_t(spark, data_dir, "bike_logs"), REPORT_DATE)
 

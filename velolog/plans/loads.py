@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from velolog.functions import lines as L
 from velolog.functions import profiles as P
+from velolog.operators import landing as N
 from velolog.operators import lookups as Q
 from velolog.operators import monitoring as M
 from velolog.operators import reports as Rep
@@ -45,9 +46,8 @@ def _fresh_warehouse(spark: SparkSession, data_dir: str, purpose: str, names: li
 
 def append_missing(spark: SparkSession, warehouse: str, name: str, rows: DataFrame, key: list[str]) -> None:
     """Append the rows whose key the table lacks, so that a rerun adds nothing."""
-    if W.has(spark, warehouse, name):
-        rows = rows.join(W.read(spark, warehouse, name).select(*key).distinct(), key, "left_anti")
-    tables.append(rows, W.location(warehouse, name))
+    W.create_missing(spark, warehouse, name)
+    W.append_rows(rows.join(W.read(spark, warehouse, name).select(*key), key, "left_anti"), warehouse, name)
 
 
 def alert_outbox_into(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
@@ -55,19 +55,28 @@ def alert_outbox_into(spark: SparkSession, data_dir: str, warehouse: str) -> Dat
     alerts = M.heart_rate_alerts(read_table(spark, data_dir, "bike_logs"), REPORT_DATE)
     outbox = M.alert_outbox(alerts)
     append_missing(spark, warehouse, W.ALERT_OUTBOX, outbox, ["source_id", "seq"])
-    return W.read(spark, warehouse, W.ALERT_OUTBOX)
+    return W.read(spark, warehouse, W.ALERT_OUTBOX).drop(W.BATCH)
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_outbox_into(spark, data_dir, _fresh_warehouse(spark, data_dir, "alert_outbox", []))
 
 
+def alert_corrections_into(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Write what profiles that landed late change about the alerts sent, beside the outbox."""
+    screened = N.screen_on_landing(N.first_landings(N.screened_lines(read_table(spark, data_dir, "bike_logs"), REPORT_DATE)))
+    tables.overwrite(N.alert_corrections(screened), W.location(warehouse, W.ALERT_CORRECTIONS))
+    return W.read(spark, warehouse, W.ALERT_CORRECTIONS)
+
+
+def alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alert_corrections_into(spark, data_dir, _fresh_warehouse(spark, data_dir, "alert_corrections", []))
+
+
 def ride_closed_events_into(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
     """Append one event per completed ride, with its stored line count."""
     lines = R.assign_rides(read_table(spark, data_dir, "bike_logs"), read_table(spark, data_dir, "staged_logs"))
-    W.create_missing(spark, warehouse, W.RIDE_EVENTS)
-    known = W.read(spark, warehouse, W.RIDE_EVENTS).select("ride_id")
-    W.append_rows(R.ride_closed_events(lines).join(known, "ride_id", "left_anti"), warehouse, W.RIDE_EVENTS)
+    append_missing(spark, warehouse, W.RIDE_EVENTS, R.ride_closed_events(lines), ["ride_id"])
     return ride_events(spark, warehouse)
 
 

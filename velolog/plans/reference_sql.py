@@ -6,7 +6,8 @@ direct formulation: whole-stream window functions, an as-of join and plain
 aggregates. Tests run both and compare the results. ``{lines}`` in a file
 stands for the shared line-parsing fragment ``sql/_lines.sql`` over
 ``bike_logs``; ``{topic_lines}`` and ``{pending_staged_lines}`` stand for the
-same fragment over decoded topic records and pending staged lines.
+same fragment over decoded topic records and pending staged lines, and
+``{landed_screening}`` for ``sql/_landed.sql``, readings screened as lines land.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ SQL_DIR = Path(__file__).with_name("sql")
 # Streaming jobs whose final result over the whole input equals a batch job's.
 SAME_RESULT = {
     "stream_rides_from_logs": "summarize_rides",
-    "stream_heart_rate_alerts": "alert_outbox",
     "stream_live_bike_state": "bike_live_status",
 }
 LINES_FRAGMENT = "{lines}"
@@ -55,6 +55,7 @@ def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{SAME_RESULT.get(name, name)}.sql").read_text()
     for placeholder, source in LINE_SOURCES.items():
         text = text.replace(placeholder, _fragment(source))
+    text = text.replace("{landed_screening}", (SQL_DIR / "_landed.sql").read_text())
     return text.replace(LINES_FRAGMENT, _fragment())
 
 

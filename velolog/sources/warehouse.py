@@ -6,7 +6,8 @@
 * ``deleted_rides``: ids removed by request, so later loads do not restore them;
 * ``ride_events``: completed rides, partitioned like their lines;
 * ``ride_loads``: which rides the streams have loaded, from which batches of lines;
-* ``alert_outbox``: messages sent;
+* ``alert_outbox``: messages sent; ``alert_corrections``: what later profiles change about them;
+* ``landed_profiles``, ``waiting_readings``: what the alert streams remember;
 * ``reports/daily``: daily report figures, partitioned by ``as_of``.
 
 A warehouse can start from a snapshot of the input tables (``bootstrap``).
@@ -29,6 +30,9 @@ DELETED = "deleted_rides"
 RIDE_EVENTS = "ride_events"
 RIDE_LOADS = "ride_loads"
 ALERT_OUTBOX = "alert_outbox"
+ALERT_CORRECTIONS = "alert_corrections"
+LANDED_PROFILES = "landed_profiles"
+WAITING_READINGS = "waiting_readings"
 DAILY_REPORTS = "reports/daily"
 DATE_PARTITION = "start_date"
 BATCH = "batch"  # such as "staging-7" for a stream's micro-batch
@@ -37,19 +41,42 @@ BUCKET = "bucket"
 RIDER_BUCKETS = 64
 
 
+def _columns(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
+_LONG, _INT, _TEXT, _TIME, _FLAG = T.LongType(), T.IntegerType(), T.StringType(), T.TimestampType(), T.BooleanType()
 # Where a rider's row comes from, if a stream added it: the order of new riders' profiles.
 FIRST_PROFILE = "first_profile"
-USERS_LAYOUT = T.StructType(
-    [
-        *schemas.USERS.fields,
-        T.StructField(FIRST_PROFILE, T.StructType().add("late", "boolean").add("time", "timestamp").add("source_id", "long").add("seq", "long")),
-        T.StructField(BUCKET, T.IntegerType()),
-    ]
+_PLACE = _columns(late=_FLAG, time=_TIME, source_id=_LONG, seq=_LONG)
+_RIDER = _columns(user_id=_LONG, name=_TEXT, email_address=_TEXT, age=_INT)
+USERS_LAYOUT = T.StructType([*schemas.USERS.fields, *_columns(first_profile=_PLACE, bucket=_INT).fields])
+STAGED_LAYOUT = T.StructType([*schemas.STAGED_LOGS.fields, *_columns(batch=_TEXT).fields])
+EVENTS_LAYOUT = _columns(ride_id=_LONG, source_id=_LONG, line_count=_LONG, batch=_TEXT)
+LOADS_LAYOUT = _columns(ride_id=_LONG, held=_FLAG, lines_batch=_TEXT, batch=_TEXT)
+OUTBOX_LAYOUT = _columns(
+    source_id=_LONG,
+    seq=_LONG,
+    recipient=_TEXT,
+    name=_TEXT,
+    heart_rate=_LONG,
+    lower_bound=_INT,
+    upper_bound=_INT,
+    subject=_TEXT,
+    body=_TEXT,
+    batch=_TEXT,
 )
-STAGED_LAYOUT = T.StructType([*schemas.STAGED_LOGS.fields, T.StructField(BATCH, T.StringType())])
-EVENTS_LAYOUT = T.StructType().add("ride_id", "long").add("source_id", "long").add("line_count", "long").add(BATCH, "string")
-LOADS_LAYOUT = T.StructType().add("ride_id", "long").add("held", "boolean").add("lines_batch", "string").add(BATCH, "string")
-LAYOUTS = {USERS: (USERS_LAYOUT, BUCKET), STAGED: (STAGED_LAYOUT, BATCH), RIDE_EVENTS: (EVENTS_LAYOUT, BATCH), RIDE_LOADS: (LOADS_LAYOUT, BATCH)}
+LANDED_LAYOUT = _columns(source_id=_LONG, seq=_LONG, landed=_TIME, time=_TIME, heart_rate=_LONG, rider=_RIDER, batch=_TEXT)
+# Each table's columns as stored, and the one that partitions it.
+LAYOUTS = {
+    USERS: (USERS_LAYOUT, BUCKET),
+    STAGED: (STAGED_LAYOUT, BATCH),
+    RIDE_EVENTS: (EVENTS_LAYOUT, BATCH),
+    RIDE_LOADS: (LOADS_LAYOUT, BATCH),
+    ALERT_OUTBOX: (OUTBOX_LAYOUT, BATCH),
+    LANDED_PROFILES: (LANDED_LAYOUT, BATCH),
+    WAITING_READINGS: (LANDED_LAYOUT, BATCH),
+}
 
 
 def location(warehouse: str, name: str) -> str:
