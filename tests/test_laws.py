@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import compare
 from velolog.operators import lookups as Q
+from velolog.operators import riders as U
 from velolog.operators import rides as R
 from velolog.plans import batch, loads
 from velolog.schemas import RIDE_COLUMNS
@@ -254,3 +255,11 @@ def test_open_and_dropped_lines_do_not_depend_on_blocks(spark, odd):
     for bits in (2, 5):
         assert sorted(R.open_ride_buffers(logs, staged, block_bits=bits).collect()) == sorted(R.open_ride_buffers(logs, staged).collect())
         assert sorted(R.dropped_lead_lines(logs, block_bits=bits).collect()) == sorted(R.dropped_lead_lines(logs).collect())
+
+
+def test_profile_history_does_not_depend_on_its_blocks(spark, small):
+    logs = read_table(spark, small, "bike_logs")
+    want = compare.rows_of_spark(U.rider_profile_history(logs))
+    for seconds in (600, 10**9):
+        got = compare.rows_of_spark(U.rider_profile_history(logs, block_seconds=seconds))
+        assert compare.diff(got, want) is None, compare.diff(got, want)

@@ -5,16 +5,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolog.functions import calendar as C
 from velolog.functions import numeric as N
-from velolog.operators.lines import DEFAULT_AS_OF
+from velolog.operators.lines import DEFAULT_AS_OF, extract_profiles
 from velolog.operators.rides import new_riders
 from velolog.schemas import USER_COLUMNS
+from velolog.session import checkpointed
 
-__all__ = ["new_riders", "merge_new_riders", "dedupe_users", "rider_age_bands", "rider_current_ages"]
+# What makes a new version of a rider's profile; the bike's serial, for one, doesn't.
+PROFILE_VERSION = ["name", "gender", "date_of_birth", "height_cm", "weight_kg", "address", "email_address"]
+
+__all__ = ["new_riders", "merge_new_riders", "dedupe_users", "rider_age_bands", "rider_current_ages", "rider_profile_history"]
 
 
 def merge_new_riders(users: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -63,3 +67,45 @@ def rider_ride_history(rides: DataFrame) -> DataFrame:
         (F.col("_cents") / 100).alias("total_power_kilojoules"),
         N.ratio_round_half_up(F.col("_hr"), F.col("_measured")).alias("avg_heart_rate_bpm"),
     )
+
+
+def rider_profile_history(bike_logs: DataFrame, *, block_seconds: int = 86_400) -> DataFrame:
+    """Every version of each rider's profile, with the time from which and up to which it holds.
+
+    A rider's profiles on all bikes are ordered by time. They are put together
+    to runs of equal values within blocks of ``block_seconds``; one row per block
+    then tells how many versions came before and whether its first run goes on
+    with the last one of the block before. So a shared account with a large
+    part of all profiles is spread over its blocks, whose size changes nothing.
+    """
+    profiles = extract_profiles(bike_logs).where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
+    order = ["time", "source_id", "seq"]
+    rows = profiles.select(
+        *["user_id", F.floor(F.unix_seconds("time") / block_seconds).alias("block"), *order], F.struct(*PROFILE_VERSION).alias("values")
+    )
+    in_block = Window.partitionBy("user_id", "block").orderBy(*order)
+    starts = ~F.lag("values").over(in_block).eqNullSafe(F.col("values"))
+    runs = rows.withColumn("starts", starts).withColumn("run", F.count_if("starts").over(in_block))
+    runs = checkpointed(
+        runs.groupBy("user_id", "block", "run").agg(
+            F.any_value("values").alias("values"), F.min("time").alias("valid_from"), F.count(F.lit(1)).alias("profiles")
+        )
+    )
+
+    blocks = runs.groupBy("user_id", "block").agg(
+        F.count(F.lit(1)).alias("runs"), F.min_by("values", "run").alias("first"), F.max_by("values", "run").alias("last")
+    )
+    by_block = Window.partitionBy("user_id").orderBy("block")
+    goes_on = F.coalesce(F.lag("last").over(by_block).eqNullSafe(F.col("first")) & (F.row_number().over(by_block) > 1), F.lit(False))
+    blocks = blocks.withColumn("joined", goes_on.cast("long"))
+    # The number of the version that a block's run 0 would have.
+    blocks = blocks.select("user_id", "block", (F.sum(F.col("runs") - F.col("joined")).over(by_block) - F.col("runs")).alias("before"))
+    versions = checkpointed(
+        runs.join(blocks, ["user_id", "block"])
+        .groupBy("user_id", (F.col("before") + F.col("run")).alias("version"))
+        .agg(F.any_value("values").alias("values"), F.min("valid_from").alias("valid_from"), F.sum("profiles").alias("profiles"))
+    )
+    later = versions.select("user_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(later, ["user_id", "version"], "left").select(
+        "user_id", "version", "valid_from", "valid_to", "values.*", "profiles"
+    )

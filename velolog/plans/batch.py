@@ -292,3 +292,7 @@ def answer_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.answer_api_requests(
         _t(spark, data_dir, "api_calls"), _t(spark, data_dir, "rides"), _t(spark, data_dir, "users")
     )
+
+
+def rider_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.rider_profile_history(_t(spark, data_dir, "bike_logs"))
