@@ -118,6 +118,17 @@ def test_tokens_match_the_library(docs, texts):
     assert bpe.encode_documents(docs).count() == len(texts)
 
 
+def test_long_words_match_the_library():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    vocabulary = bpe.Vocabulary(bpe.vocabulary_text())
+    rnd = random.Random(4)
+    for word in ["a" * 50_001, "banana" * 5_000, "ha" * 999 + "t", "".join(rnd.choices("aeinrst", k=20_000)), prose(5, 3_000).replace(" ", "")]:
+        assert vocabulary.encode_word(word) == library.encode(word, add_special_tokens=False).ids
+    assert len(vocabulary.encode_word("a" * 1_000_000)) < 1_000_000  # in seconds
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
     rows = sharding.shard_documents(docs, shards=3).collect()
     assert len(rows) == len(texts)

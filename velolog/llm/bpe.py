@@ -2,7 +2,8 @@
 
 Forced boundaries: two neighbouring bytes that no vocabulary token holds side by
 side can never be merged, so a word is cut there and its fragments are encoded
-on their own. Even a word of millions of bytes falls into short fragments.
+on their own. Fragments that stay long, such as one letter repeated, are merged
+through a heap.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from heapq import heapify, heappop, heappush
 from operator import itemgetter
 
 import pyarrow as pa
@@ -32,6 +34,9 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(rest)) for b in range(256)]
 
 
+LONG = 200  # symbols from which on the heap is faster
+
+
 class Vocabulary:
     """A tokenizer file in memory: ids, merge ranks and the pairs tokens can hold."""
 
@@ -66,6 +71,25 @@ class Vocabulary:
                 i = found.index(best, i) if best in found[i:] else -1
         return symbols
 
+    def merged_long(self, symbols: list[str]) -> list[str]:
+        """The same for many symbols: a heap of all pairs, and links in place of a list that moves up."""
+        ranks, end = self.ranks, len(symbols)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        pairs = [(ranks[pair], i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+        heapify(pairs)
+        while pairs:
+            _, i, one, other = heappop(pairs)
+            if symbols[i] != one or (j := after[i]) == end or symbols[j] != other:
+                continue  # one of the two has been merged since
+            symbols[i], symbols[j] = one + other, None
+            after[i] = after[j]
+            if after[j] < end:
+                before[after[j]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < end and (pair := (symbols[left], symbols[right])) in ranks:
+                    heappush(pairs, (ranks[pair], left, *pair))
+        return [s for s in symbols if s is not None]
+
     def encode_word(self, word: str) -> list[int]:
         letters = [self.letters[b] for b in word.encode()]
         cuts = [i for i, pair in enumerate(zip(letters, letters[1:]), 1) if pair not in self.joined]
@@ -73,7 +97,7 @@ class Vocabulary:
         return [
             self.ids[token]
             for start, stop in zip([0, *cuts], [*cuts, len(letters)], strict=True)
-            for token in self.merged(letters[start:stop])
+            for token in (self.merged if stop - start < LONG else self.merged_long)(letters[start:stop])
         ]
 
 

@@ -82,9 +82,13 @@ def learn(labelled: DataFrame, *, documents: int = 1000, size: int = PROFILE_SIZ
     Null texts and languages are passed over.
     """
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # Of a frequent language only the ids with low hashes go on, about twice as many as are chosen.
+    frequency = known.groupBy("lang").agg(F.count("*").alias("n"))  # one row for each language
+    below = 2.0**64 * (2 * documents + 100) / F.col("n") - 2.0**63
+    few = known.select("lang", "doc_id").join(F.broadcast(frequency), "lang").filter(F.xxhash64("doc_id").cast("double") <= below)
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        known.select("lang", "doc_id").withColumn("place", F.row_number().over(first)).filter(F.col("place") <= documents)
+        few.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= documents)
     ).select("lang", "doc_id")
     # At most ``documents`` ids for each language.
     sample = known.join(F.broadcast(chosen.distinct()), ["lang", "doc_id"])
