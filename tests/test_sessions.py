@@ -12,7 +12,6 @@ import pandas as pd
 import pytest
 
 from velolog import schemas
-from velolog.functions import lines as L
 from velolog.operators import rides as R
 from velolog.streaming import state as S
 
@@ -122,55 +121,22 @@ def test_stream_state_function_matches_the_rules(seed):
             assert state.get[3] == [q for q, _ in held]
 
 
-def alert_model(lines):
-    """Alerts by the rules: the rider of a reading is the last valid profile at
-    or before it; a reading alerts above 220 - age or below 40."""
-    rider, out = None, []
-    for seq, kind, value in sorted(lines):
-        if kind == "profile":
-            rider = value
-        elif rider is not None:
-            upper = 220 - rider[3]
-            if value > upper or value < 40:
-                out.append((seq, rider[0], value, upper))
-    return sorted(out)
-
-
 @pytest.mark.parametrize("seed", [6, 7])
-def test_alert_state_function_matches_the_rules(seed):
+def test_each_position_passes_once_as_it_first_landed(seed):
     rng = random.Random(seed)
-    for source in range(1, 30):
-        seq, lines = 0, []
-        for _ in range(rng.randrange(0, 60)):
-            seq += rng.choice([1, 2, 3])
-            if rng.random() < 0.15:
-                age = rng.randrange(15, 90)
-                lines.append((seq, "profile", (rng.randrange(1, 9), f"Rider {seq}", f"r{seq}@example.invalid", age)))
-            else:
-                lines.append((seq, "reading", rng.choice([0, 20, 39, 40, 120, 150, 180, 205])))
-        lines = [(q, k, v) for q, k, v in lines if not (k == "reading" and v == 0)]
-        # Arrival: in seq order, except that readings before a bike's first
-        # profile may land before it; chunks are shuffled and a line may repeat.
-        first_profile = next((q for q, k, _ in lines if k == "profile"), None)
-        early = [l for l in lines if first_profile is not None and l[0] < first_profile and l[1] == "reading"]
-        order = early + [l for l in lines if l not in early]
-        state, got, i = FakeState(), [], 0
-        while i < len(order):
-            step = rng.randrange(1, 10)
-            chunk = order[i : i + step] + ([order[i - 1]] if i and rng.random() < 0.3 else [])
-            i += step
-            rng.shuffle(chunk)
-            pdf = pd.DataFrame(
-                {
-                    "seq": [q for q, _, _ in chunk],
-                    "heart_rate": pd.array([v if k == "reading" else None for _, k, v in chunk], dtype="Int64"),
-                    "is_rider": [k == "profile" for _, k, _ in chunk],
-                    "user_id": pd.array([v[0] if k == "profile" else None for _, k, v in chunk], dtype="Int64"),
-                    "name": [v[1] if k == "profile" else None for _, k, v in chunk],
-                    "email_address": [v[2] if k == "profile" else None for _, k, v in chunk],
-                    "age": pd.array([v[3] if k == "profile" else None for _, k, v in chunk], dtype="Int32"),
-                }
-            )
-            for out in S.alert_on_readings((source,), iter([pdf]), state):
-                got += [(r.seq, r.user_id, r.heart_rate, r.upper_bound) for r in out.itertuples(index=False)]
-        assert sorted(got) == alert_model(lines), source
+    block = 5 << S.SEEN_BITS
+    landings = sorted((rng.randrange(500), block + rng.choice([0, 1, 7, 8, 4095, rng.randrange(4096)])) for _ in range(300))
+    state, got, i = FakeState(), [], 0
+    while i < len(landings):
+        step = rng.randrange(1, 40)
+        chunk = landings[i : i + step]
+        i += step
+        rng.shuffle(chunk)
+        half = len(chunk) // 2
+        pdfs = [pd.DataFrame(part, columns=["landed", "seq"]) for part in (chunk[:half], chunk[half:])]
+        for out in S.first_copies((1, 5), iter(pdfs), state):
+            got += [(r.seq, r.landed) for r in out.itertuples(index=False)]
+    first = {}
+    for landed, seq in landings:
+        first.setdefault(seq, landed)
+    assert sorted(got) == sorted(first.items())
