@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from velolog.functions import lines as L
 from velolog.functions import profiles as P
+from velolog.functions.pseudonyms import pseudonym
 from velolog.operators import scan
 
 DEFAULT_AS_OF = dt.date(2024, 1, 15)
@@ -125,6 +126,29 @@ def parse_logs(bike_logs: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
     )
 
 
+def pseudonymize_logs(bike_logs: DataFrame, secret: str) -> DataFrame:
+    """Every row of the log, repeats included, without names, addresses and account numbers.
+
+    What follows ``data = ``, in any case, is replaced by a profile with a
+    pseudonym, gender, height, weight and the year of birth. Readings, times and
+    markers before it stay, so rides come out the same but for their riders.
+    """
+    log = F.col("log")
+    profile = profile_value(log)
+    birth = P.epoch_time(profile.getField("date_of_birth"))
+    shown = F.struct(
+        F.col("_pseudonym").alias("user_id"),
+        profile.getField("gender").alias("gender"),
+        F.unix_millis(F.date_trunc("year", birth)).alias("date_of_birth"),
+        profile.getField("height_cm").alias("height_cm"),
+        profile.getField("weight_kg").alias("weight_kg"),
+    )
+    before = F.regexp_extract(log, f"(?is)^(.*?{L.PROFILE_LABEL})", 1)
+    hidden = F.concat(before, F.to_json(shown, {"ignoreNullFields": "false"}))
+    named = bike_logs.withColumn("_pseudonym", pseudonym(profile.getField("user_id"), secret))
+    return named.select("source_id", "seq", F.when(before != "", hidden).otherwise(log).alias("log"), "received_at")
+
+
 def quarantine_log_lines(bike_logs: DataFrame) -> DataFrame:
     """Damaged or unusable lines with the first reason that applies.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolog.functions import lines as L
@@ -71,6 +71,48 @@ def remove_rides(rides: DataFrame, ride_ids: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_rides(rides: DataFrame, *, block_seconds: int = 86_400) -> DataFrame:
+    """Riders with several rides going on at once: how many, at most at one instant, and since when.
+
+    Rides are not compared with each other. Per rider, starts and ends are
+    counted by instant; their running difference is the number of rides under
+    way. It is summed within blocks of ``block_seconds`` and carried over by one
+    row per block, so a shared account with many rides is spread over its blocks.
+    """
+    spans = dedupe_rides(rides).where(F.col("end_time") > F.col("start_time"))
+    starts = spans.select("user_id", F.col("start_time").alias("at"), F.lit(1).alias("change"), "end_time")
+    ends = spans.select("user_id", F.col("end_time").alias("at"), F.lit(-1).alias("change"), F.lit(None).alias("end_time"))
+    block = F.floor(F.unix_seconds("at") / block_seconds).alias("block")
+    instants = starts.unionByName(ends).groupBy("user_id", block, "at").agg(
+        F.sum("change").alias("change"), F.count("end_time").alias("started"), F.max("end_time").alias("until")
+    )
+    started_at = F.when(F.col("started") > 0, F.col("at"))
+
+    by_block = Window.partitionBy("user_id").orderBy("block")
+    blocks = instants.groupBy("user_id", "block").agg(F.sum("change").alias("change"), F.min(started_at).alias("first_start"))
+    blocks = blocks.select(
+        "user_id",
+        "block",
+        (F.sum("change").over(by_block) - F.col("change")).alias("before"),
+        F.min("first_start").over(by_block.rowsBetween(1, Window.unboundedFollowing)).alias("later_start"),
+    )
+    in_block = Window.partitionBy("user_id", "block").orderBy("at")
+    running = instants.select(
+        "*",
+        F.sum("change").over(in_block).alias("running"),
+        F.min(started_at).over(in_block.rowsBetween(1, Window.unboundedFollowing)).alias("next_start"),
+    ).join(blocks, ["user_id", "block"])
+    at_once = F.col("running") + F.col("before")
+    # Of several rides that start together each has the others; a single one may also meet the next to start.
+    meets = (at_once >= 2) | (F.col("until") > F.coalesce("next_start", "later_start"))
+    riders = running.groupBy("user_id").agg(
+        F.sum(F.when(meets, F.col("started")).otherwise(0)).alias("overlapping_rides"),
+        F.max(at_once).alias("most_at_once"),
+        F.min(F.when(at_once >= 2, F.col("at"))).alias("first_overlap"),
+    )
+    return riders.where(F.col("most_at_once") >= 2)
+
+
 def bike_usage(rides: DataFrame, bike_logs: DataFrame) -> DataFrame:
     """Rides, riders, time in use and energy of each bike, with its latest known serial.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from velolog.functions import calendar as C
 from velolog.functions import numeric as N
+from velolog.operators import scan
 from velolog.operators.lines import DEFAULT_AS_OF, extract_profiles
 from velolog.operators.rides import new_riders
 from velolog.schemas import USER_COLUMNS
@@ -18,7 +19,15 @@ from velolog.session import checkpointed
 # What makes a new version of a rider's profile; the bike's serial, for one, doesn't.
 PROFILE_VERSION = ["name", "gender", "date_of_birth", "height_cm", "weight_kg", "address", "email_address"]
 
-__all__ = ["new_riders", "merge_new_riders", "dedupe_users", "rider_age_bands", "rider_current_ages", "rider_profile_history"]
+__all__ = [
+    "new_riders",
+    "merge_new_riders",
+    "refresh_riders",
+    "dedupe_users",
+    "rider_age_bands",
+    "rider_current_ages",
+    "rider_profile_history",
+]
 
 
 def merge_new_riders(users: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -26,6 +35,24 @@ def merge_new_riders(users: DataFrame, fresh: DataFrame) -> DataFrame:
     return users.select(*USER_COLUMNS).unionByName(fresh.select(*USER_COLUMNS))
 
 
+def refresh_riders(users: DataFrame, bike_logs: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every row of ``users`` with what the rider's profiles say last, and the age on ``as_of``.
+
+    Each column comes from the rider's last profile, on any bike, that fills it;
+    without one the row keeps its value. Further columns of ``users`` stay.
+    """
+    profiles = extract_profiles(bike_logs).where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
+    place = [F.col("time"), F.col("source_id"), F.col("seq")]
+    refreshed = [c for c in USER_COLUMNS if c not in ("user_id", "age")]
+    latest = profiles.groupBy("user_id").agg(
+        *[F.max(F.when(F.col(c).isNotNull(), F.struct(*place, F.col(c).alias("value")))).alias(f"_{c}") for c in refreshed]
+    )
+    merged = users.join(latest, "user_id", "left").withColumns(
+        {c: F.coalesce(F.col(f"_{c}").getField("value"), F.col(c)) for c in refreshed}
+    )
+    return merged.withColumn("age", C.age_on(F.col("date_of_birth"), as_of)).select(*users.columns)
+
+
 def dedupe_users(users: DataFrame) -> DataFrame:
     """One row per rider id, every column taken from one and the same stored row."""
     others = [c for c in USER_COLUMNS if c != "user_id"]
@@ -92,17 +119,9 @@ def rider_profile_history(bike_logs: DataFrame, *, block_seconds: int = 86_400)
         )
     )
 
-    blocks = runs.groupBy("user_id", "block").agg(
-        F.count(F.lit(1)).alias("runs"), F.min_by("values", "run").alias("first"), F.max_by("values", "run").alias("last")
-    )
-    by_block = Window.partitionBy("user_id").orderBy("block")
-    goes_on = F.coalesce(F.lag("last").over(by_block).eqNullSafe(F.col("first")) & (F.row_number().over(by_block) > 1), F.lit(False))
-    blocks = blocks.withColumn("joined", goes_on.cast("long"))
-    # The number of the version that a block's run 0 would have.
-    blocks = blocks.select("user_id", "block", (F.sum(F.col("runs") - F.col("joined")).over(by_block) - F.col("runs")).alias("before"))
     versions = checkpointed(
-        runs.join(blocks, ["user_id", "block"])
-        .groupBy("user_id", (F.col("before") + F.col("run")).alias("version"))
+        scan.number_runs(runs, "user_id")
+        .groupBy("user_id", F.col("run").alias("version"))
         .agg(F.any_value("values").alias("values"), F.min("valid_from").alias("valid_from"), F.sum("profiles").alias("profiles"))
     )
     later = versions.select("user_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))

@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 
 from velolog.functions import calendar as C
 from velolog.functions import lines as L
+from velolog.functions import numeric as N
 from velolog.functions import profiles as P
 from velolog.operators import scan
 from velolog.operators.lines import DEFAULT_AS_OF, distinct_lines, reading_columns
+from velolog.session import checkpointed
 
 RIDE_NO_BITS = 32
 RIDE_NO_RANGE = 1 << RIDE_NO_BITS
 
+MINUTE_READINGS = ["heart_rate", "resistance", "rpm", "power"]
 LINE_READINGS = ["time", "duration_secs", "heart_rate", "resistance", "rpm", "power"]
 MEASURES = [
     "ride_start_time",
@@ -188,6 +191,13 @@ def _ride_aggregates() -> list[Column]:
         F.max("duration_secs").alias("_dur"),
         F.max("heart_rate").alias("_hr_max"),
         F.min("heart_rate").alias("_hr_min"),
+        *_sums(),
+    ]
+
+
+def _sums() -> list[Column]:
+    """Sums and counts for means and energy."""
+    return [
         F.sum(F.col("heart_rate").cast("decimal(20,0)")).alias("_hr_sum"),
         F.count("heart_rate").alias("_hr"),
         F.sum(F.col("resistance").cast("decimal(20,0)")).alias("_res_sum"),
@@ -202,9 +212,13 @@ def _floor_mean(total: str, count: str) -> Column:
     return F.when(F.col(count) > 0, F.floor(F.col(total) / F.col(count))).cast("long")
 
 
+def _kilojoules(power: Column) -> Column:
+    """A sum of powers as energy; 0 without any."""
+    return F.bround(F.coalesce(power, F.lit(0)).cast("decimal(28,8)") / F.lit(1000), 2).cast("double")
+
+
 def _finish_measures(df: DataFrame) -> DataFrame:
     """Turn merged partials into the output measures (other columns kept)."""
-    kilojoules = F.bround(F.coalesce(F.col("_power"), F.lit(0).cast("decimal(28,8)")) / F.lit(1000), 2)
     return df.select(
         "*",
         C.round_to_second("_t0").alias("ride_start_time"),
@@ -215,7 +229,7 @@ def _finish_measures(df: DataFrame) -> DataFrame:
         _floor_mean("_hr_sum", "_hr").alias("avg_heart_rate_bpm"),
         _floor_mean("_res_sum", "_resistances").alias("avg_resistance"),
         _floor_mean("_rpm_sum", "_rpms").alias("avg_rpm"),
-        kilojoules.cast("double").alias("total_power_kilojoules"),
+        _kilojoules(F.col("_power")).alias("total_power_kilojoules"),
     )
 
 
@@ -296,6 +310,29 @@ def ride_line_stats(
     )
 
 
+def ride_minutes(lines: DataFrame) -> DataFrame:
+    """The course of every ride by minutes since its first line, with the energy spent so far.
+
+    ``lines`` as in ``ride_measures``. Minutes without any reading give no row.
+    Lines are summed by minute before a ride's minutes are put in order, so
+    even a ride merged from many brings one row per minute to a task.
+    """
+    timed = checkpointed(lines.where(F.col("time").isNotNull()).select("ride_id", "time", *MINUTE_READINGS))
+    begun = timed.groupBy("ride_id").agg(F.min("time").alias("_t0"))
+    measured = timed.dropna("all", subset=MINUTE_READINGS)
+    minute, _ = N.floor_div(F.unix_micros("time") - F.unix_micros("_t0"), F.lit(60_000_000))
+    minutes = measured.join(begun, "ride_id").groupBy("ride_id", minute.alias("minute")).agg(*_sums())
+    so_far = Window.partitionBy("ride_id").orderBy("minute")
+    return minutes.select(
+        "ride_id",
+        "minute",
+        _floor_mean("_hr_sum", "_hr").alias("avg_heart_rate_bpm"),
+        _floor_mean("_res_sum", "_resistances").alias("avg_resistance"),
+        _floor_mean("_rpm_sum", "_rpms").alias("avg_rpm"),
+        _kilojoules(F.sum("_power").over(so_far)).alias("total_power_kilojoules"),
+    )
+
+
 def finalize_rides(ride_stats: DataFrame) -> DataFrame:
     """Ride rows from per-line ride measures: project to the ride columns, drop
     rows with any NULL (lines without a rider, rides missing a measure) and

@@ -177,3 +177,22 @@ def assign_ride_numbers(
         F.coalesce(F.col("_off") + F.col("_ln"), F.col("_next")).alias("ride_no"),
         F.coalesce(F.col("_base"), F.lit(0)).cast("long").alias("base"),
     )
+
+
+def number_runs(runs: DataFrame, key: str) -> DataFrame:
+    """Number runs of equal values along a whole key from the runs of its blocks.
+
+    ``runs`` has one row per ``(key, block, run)`` with the run's ``values``, the
+    runs of a block counted from 1. In the result ``run`` counts along the key,
+    and the parts of a run that goes on over several blocks share one number.
+    Only one row per block meets in a task.
+    """
+    blocks = runs.groupBy(key, "block").agg(
+        F.count(F.lit(1)).alias("runs"), F.min_by("values", "run").alias("first"), F.max_by("values", "run").alias("last")
+    )
+    by_block = Window.partitionBy(key).orderBy("block")
+    goes_on = F.coalesce(F.lag("last").over(by_block).eqNullSafe(F.col("first")) & (F.row_number().over(by_block) > 1), F.lit(False))
+    blocks = blocks.withColumn("joined", goes_on.cast("long"))
+    # The number that a block's run 0 would have.
+    blocks = blocks.select(key, "block", (F.sum(F.col("runs") - F.col("joined")).over(by_block) - F.col("runs")).alias("before"))
+    return runs.join(blocks, [key, "block"]).withColumn("run", F.col("before") + F.col("run")).drop("before")

@@ -89,6 +89,10 @@ def ride_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ride_line_stats(_t(spark, data_dir, "bike_logs"), _t(spark, data_dir, "staged_logs"))
 
 
+def ride_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.ride_minutes(R.readings_of_rides(_t(spark, data_dir, "bike_logs"), _t(spark, data_dir, "staged_logs")))
+
+
 def rides_without_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rides_without_summary(_t(spark, data_dir, "bike_logs"), _t(spark, data_dir, "staged_logs"))
 
@@ -155,6 +159,10 @@ def bike_live_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.bike_live_status(_t(spark, data_dir, "bike_logs"), REPORT_DATE)
 
 
+def heart_rate_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.heart_rate_episodes(_t(spark, data_dir, "bike_logs"), REPORT_DATE)
+
+
 def ride_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.ride_alert_counts(_t(spark, data_dir, "bike_logs"), _t(spark, data_dir, "staged_logs"), REPORT_DATE)
 
@@ -170,6 +178,10 @@ def dedupe_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.dedupe_rides(_t(spark, data_dir, "rides"))
 
 
+def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RT.overlapping_rides(_t(spark, data_dir, "rides"))
+
+
 def dedupe_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.dedupe_users(_t(spark, data_dir, "users"))
 

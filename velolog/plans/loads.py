@@ -14,6 +14,7 @@ is replacing and a lost executor does not recompute the whole plan.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from velolog.operators import lookups as Q
 from velolog.operators import monitoring as M
 from velolog.operators import reports as Rep
 from velolog.operators import ride_table as RT
+from velolog.operators import riders as U
 from velolog.operators import rides as R
+from velolog.operators.lines import pseudonymize_logs as without_identities
 from velolog.plans.batch import REPORT_DATE, REPORT_INSTANT
 from velolog.schemas import RIDE_COLUMNS, STAGED_COLUMNS, USER_COLUMNS
 from velolog.session import checkpointed, new_run_dir, prepare
@@ -33,6 +36,8 @@ from velolog.sources import tables
 from velolog.sources import warehouse as W
 from velolog.sources.tables import read_table
 
+SECRET_SETTING = "spark.velolog.pseudonym.secret"
+
 
 def _fresh_warehouse(spark: SparkSession, data_dir: str, purpose: str, names: list[str]) -> str:
     prepare(spark)
@@ -185,6 +190,18 @@ def merge_new_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_new_riders_into(spark, root, fresh)
 
 
+def refresh_riders_into(spark: SparkSession, warehouse: str, bike_logs: DataFrame) -> DataFrame:
+    """Bring every row of the rider table up to the rider's latest profile and present age."""
+    refreshed = checkpointed(U.refresh_riders(W.read(spark, warehouse, W.USERS), bike_logs, REPORT_DATE))
+    tables.replace_partitions(refreshed, W.location(warehouse, W.USERS), [W.BUCKET])
+    return W.read(spark, warehouse, W.USERS).select(*USER_COLUMNS)
+
+
+def refresh_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _fresh_warehouse(spark, data_dir, "refresh_riders", [W.USERS])
+    return refresh_riders_into(spark, root, read_table(spark, data_dir, "bike_logs"))
+
+
 # --- exports ----------------------------------------------------------------------
 
 
@@ -200,6 +217,23 @@ def export_rides_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_rides_json_to(spark, data_dir, new_run_dir(spark, "rides_json"))
 
 
+def pseudonymize_logs_to(spark: SparkSession, data_dir: str, target: str, secret: str) -> DataFrame:
+    """Write a copy of the raw log for analysts, without riders' identities, to ``target``."""
+    tables.write_table(without_identities(read_table(spark, data_dir, "bike_logs"), secret), target, "fail")
+    return spark.read.parquet(target)
+
+
+def pseudonymize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy under the secret set as ``spark.velolog.pseudonym.secret``.
+
+    Without one, each run takes a new secret that nobody keeps: its copy can't be
+    traced back, nor joined with those of other runs.
+    """
+    prepare(spark)
+    secret = spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
+    return pseudonymize_logs_to(spark, data_dir, new_run_dir(spark, "analyst_logs"), secret)
+
+
 def export_riders_json_to(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Write every rider summary as a JSON line below ``target``; returns the records."""
     summary = Q.rider_summary(read_table(spark, data_dir, "rides"), read_table(spark, data_dir, "users"))
