@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from velolog.llm import bpe, html_text, language, licences, mixing, near_duplicates, neighbours, quality, repeats, sharding
 
@@ -188,6 +189,22 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * len(found)
 
 
+def test_all_cells_and_small_parts_give_the_exact_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.integers(-2, 3, size=(300, 8)).astype(float)  # many ties
+    vectors[100:200] = vectors[100]  # one cell fills several parts
+    vectors[:, 0] = 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.search(rows, F.col("vec_id") % 5 == 0, top=7, share=1.0, centroids=4, block=30)
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found.collect()}
+    want = {}
+    for query in range(0, 300, 5):
+        scores = vectors @ vectors[query]
+        order = [i for i in np.lexsort((np.arange(300), -scores)) if i != query][:7]
+        want |= {(query, rank): (i, scores[i]) for rank, i in enumerate(order, 1)}
+    assert got == want
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header>
 <div class="sidebar"><p>Aside text</p></div><%s><h1>Head &amp; line</h1><p>%s</p><p>Short.</p><script>x</script>
 <div class="comments"><p>A reader says</p></div></%s><form><p>Sign up</p></form><footer>Foot</footer>"""

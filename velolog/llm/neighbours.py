@@ -81,26 +81,48 @@ def matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_list()).astype(np.float64)
 
 
-def rank_block(index: MultiIndex, top: int, least: int):
-    """Ranks the entries of one block for the queries of another."""
+def parts_of_cells(entries: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal cells to parts of about ``block`` entries: each cell's first part and how many it fills.
+
+    Neighbouring cells share a part; a larger one is split over parts of its own.
+    """
+    first, width = np.zeros(len(entries), dtype=np.int64), np.maximum(-(-entries // block), 1)
+    part, held = 0, 0
+    for cell, n in enumerate(entries):
+        if held and held + n > block:
+            part, held = part + 1, 0
+        first[cell] = part
+        if n > block:
+            part, held = part + width[cell], 0
+        else:
+            held += n
+    return first, width
+
+
+def rank_part(top: int, chunk: int = 256):
+    """Ranks the entries of one part for the queries that visit some of its cells."""
 
     def run(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(entries) and len(queries):
-            entries = entries.sort_values(["cell", "vec_id"])
-            ids, vectors, cells = entries["vec_id"].to_numpy(), matrix(entries["vector"]), entries["cell"].to_numpy()
-            for query_id, query in zip(queries["vec_id"], matrix(queries["vector"]), strict=True):
-                visited = np.zeros(len(index.entries), dtype=bool)
-                visited[index.visit(query, least)] = True
-                at = np.flatnonzero(visited[cells] & (ids != query_id))
-                # Row by row, so that equal vectors get equal scores wherever they stand.
-                scores = (vectors[at] * query).sum(axis=1)
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        if not len(entries):
+            return found[0]
+        ids, vectors, cells = entries["vec_id"].to_numpy(), matrix(entries["vector"]), entries["cell"].to_numpy()
+        longest = np.sqrt((vectors**2).sum(axis=1).max())
+        for start in range(0, len(queries), chunk):
+            some = queries.iloc[start : start + chunk]
+            wanted = matrix(some["vector"])
+            rough = wanted @ vectors.T
+            slack = 1e-12 * longest * np.sqrt((wanted**2).sum(axis=1))  # far above the rounding of a product
+            for row, (query_id, visited) in enumerate(zip(some["vec_id"], some["cells"], strict=True)):
+                at = np.flatnonzero(np.isin(cells, visited) & (ids != query_id))
                 if len(at) > top:
-                    near = np.flatnonzero(scores >= np.partition(scores, len(at) - top)[len(at) - top])
-                    at, scores = at[near], scores[near]
+                    scores = rough[row, at]
+                    at = at[scores >= np.partition(scores, len(at) - top)[len(at) - top] - 2 * slack[row]]
+                # Row by row, so that equal vectors get equal scores wherever they stand.
+                scores = (vectors[at] * wanted[row]).sum(axis=1)
                 best = np.lexsort((ids[at], -scores))[:top]
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at][best], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return pd.concat(found[1:] or found)
 
     return run
 
@@ -122,6 +144,9 @@ def search(
     holds every vector. A query never meets its own id; ties go to the smaller
     id; with fewer candidates than ``top`` all are returned. Unusable vectors
     (see ``usable``) take no part, and repeated query rows count once.
+
+    A query goes once to each part of the index that holds cells it visits.
+    Entries are copied only where more than ``block`` queries would meet in a task.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, "embedding").select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
@@ -138,20 +163,39 @@ def search(
             if len(batch):
                 yield batch.assign(cell=index.cells(matrix(batch["vector"])))
 
-    cells = stored(rows.mapInPandas(quantise, f"vec_id long, vector {rows.schema['vector'].dataType.simpleString()}, cell int"), "neighbours")
+    vector = f"vec_id long, vector {rows.schema['vector'].dataType.simpleString()}"
+    cells = stored(rows.mapInPandas(quantise, f"{vector}, cell int"), "neighbours")
     counts = np.zeros(len(index.first) * len(index.second), dtype=np.int64)
     for row in cells.groupBy("cell").count().collect():  # one row for each pair of centroids at most
         counts[row["cell"]] = row["count"]
     filled = MultiIndex(index.first, index.second, counts)
-    total = int(counts.sum())
+    least = max(int(share * counts.sum()), top + 1)
+    first, width = parts_of_cells(counts, block)
+
+    def place(batches):
+        for batch in batches:
+            cell, spread = batch["cell"].to_numpy(), pd.util.hash_array(batch["vec_id"].to_numpy()) >> np.uint64(1)
+            yield batch.assign(part=first[cell] + spread.astype(np.int64) % width[cell])
+
+    def send(batches):
+        for batch in batches:
+            sent = []
+            for query_id, query in zip(batch["vec_id"], batch["vector"], strict=True):
+                visited = np.array(filled.visit(np.asarray(query, dtype=np.float64), least))
+                parts = np.repeat(first[visited], width[visited])
+                parts += np.arange(len(parts)) - np.repeat(np.cumsum(width[visited]) - width[visited], width[visited])
+                seen = pd.Series(np.repeat(visited, width[visited])).groupby(parts).agg(list)
+                sent += [(query_id, query, part, inside) for part, inside in seen.items()]
+            yield pd.DataFrame(sent, columns=["vec_id", "vector", "part", "cells"])
+
     queries = cells.filter(is_query).select("vec_id", "vector").distinct()
-    # Blocks of entries meet blocks of queries, so no task grows with the table.
-    parts, query_parts = -(-total // block), -(-queries.count() // (block // 8)) or 1
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = cells.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).withColumn("query_part", each(query_parts))
-    right = queries.withColumn("query_part", F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)).cast("int")).withColumn("part", each(parts))
-    run = rank_block(filled, top, max(int(share * total), top + 1))
-    found = left.groupBy("part", "query_part").cogroup(right.groupBy("part", "query_part")).applyInPandas(run, kind)
+    query_parts = max(-(-queries.count() // block), 1)
+    query_part = F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)).cast("int")
+    left = cells.mapInPandas(place, f"{vector}, cell int, part long").withColumn(
+        "query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)))
+    )
+    right = queries.mapInPandas(send, f"{vector}, part long, cells array<int>").withColumn("query_part", query_part)
+    found = left.groupBy("part", "query_part").cogroup(right.groupBy("part", "query_part")).applyInPandas(rank_part(top), kind)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
 
