@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -210,6 +211,14 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><a
 <div class="comments"><p>A reader says</p></div></%s><form><p>Sign up</p></form><footer>Foot</footer>"""
 
 
+@pytest.mark.parametrize("tag", ['<div>', '<div class="ad">', "<p><button><div>", "<article>", "<ul><li>", "<b>"])
+def test_deeply_nested_pages_take_seconds(tag):
+    start = time.monotonic()
+    text = html_text.main_text(f"{tag}word " * 50_000)
+    assert time.monotonic() - start < 20
+    assert set(text.split()) <= {"word"}
+
+
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_main_text_leaves_the_rest_out(tag):
     body = prose(9, 60)

@@ -13,8 +13,8 @@ of its prose is not in the element.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Container, Iterator
+from collections import defaultdict
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -76,18 +76,20 @@ SPREAD = 2  # lines, the Gaussian's standard deviation
 class Line:
     text: str
     tags: int
-    regions: tuple[int, ...]  # the region elements around it, outermost first
-    article: int  # the number of the outermost article or main element around it, 0 for none
-    marked: tuple[int, ...]  # the elements around it whose names mark boilerplate
+    region: int  # the number of the innermost region element around it, 0 for none
+    article: int  # that of the outermost article or main element
+    marked: int  # that of the innermost element whose names mark boilerplate
 
 
 @dataclass
 class Element:
+    """An open element, with the numbers that a line in it gets."""
+
     tag: str
     skipped: bool
-    region: int = 0
-    article: int = 0
-    marked: int = 0
+    region: int
+    article: int
+    marked: int
 
 
 @dataclass
@@ -102,39 +104,43 @@ class PageLines(HTMLParser):
 
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[Element] = []
+        self.open: list[Element] = [Element("", False, 0, 0, 0)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag's open elements stand in ``open``
         self.pieces: list[str] = []
-        self.tags = self.regions = self.marks = 0
+        self.tags = 0
+        # The region or marked element around each one, by number; the first stands for the page.
+        self.regions, self.marks = [0], [0]
         self.unread = 0  # characters in elements skipped for their names
         self.replies: set[int] = set()  # marked elements that hold what readers wrote
-        self.around: dict[int, tuple[int, ...]] = {}  # the marked elements around each article
+        self.around: dict[int, int] = {}  # the innermost marked element around each article
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            inner = tuple(e.region for e in self.open if e.region)
-            article = next((e.article for e in self.open if e.article), 0)
-            self.lines.append(Line(text, self.tags, inner, article, self.marked()))
+            inner = self.open[-1]
+            self.lines.append(Line(text, self.tags, inner.region, inner.article, inner.marked))
         self.pieces, self.tags = [], 0
 
-    def marked(self) -> tuple[int, ...]:
-        return tuple(e.marked for e in self.open if e.marked)
+    def last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of these tags, 0 for none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def close_from(self, place: int) -> None:
+        for element in self.open[place:]:
+            self.places[element.tag].pop()
+        del self.open[place:]
 
     def end_implied(self, tag: str) -> None:
         """Close the elements that HTML ends where ``tag`` begins."""
-        if self.open and self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
-        elif tag == "body" or (tag in BLOCKS and not any(e.tag in ("noscript", "template") for e in self.open)):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_from(len(self.open) - 1)
+        elif tag == "body" or (tag in BLOCKS and not self.last(("noscript", "template"))):
             self.close_open(frozenset({"head"}), frozenset({"body"}))
         for ended, around in IMPLIED_ENDS.get(tag, ()):
             self.close_open(ended, around)
 
     def close_open(self, ended: frozenset[str], around: frozenset[str]) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag in ended:
-                del self.open[i:]
-                return
-            if self.open[i].tag in around:
-                return
+        if (place := self.last(ended)) > self.last(around):
+            self.close_from(place)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -143,47 +149,49 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        around = bool(self.open) and self.open[-1].skipped
+        around = self.open[-1]
         names = NO_MARKS.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
         hidden = any(k == "hidden" for k, _ in attrs)
-        in_article = any(e.article for e in self.open)
+        in_article = bool(around.article)
         if tag in ("article", "main"):
             marked = tag == "article" and bool(re.search(r"comment|reply", names, re.I))
         else:
             marked = tag not in ("html", "body") and bool(MARKS.search(HEADERS.sub("", names) if in_article else names))
-        element = Element(tag, around or tag in SKIPPED or hidden or (tag == "header" and not in_article))
+        skipped = around.skipped or tag in SKIPPED or hidden or (tag == "header" and not in_article)
+        element = Element(tag, skipped, around.region, around.article, around.marked)
         if marked:
-            self.marks += 1
-            element.marked = self.marks
-            element.skipped |= self.marks not in self.kept
+            element.marked = len(self.marks)
+            self.marks.append(around.marked)
+            element.skipped |= element.marked not in self.kept
             if REPLIES.search(names):
-                self.replies.add(self.marks)
+                self.replies.add(element.marked)
         if tag in REGIONS:
-            self.regions += 1
-            element.region = self.regions
+            element.region = len(self.regions)
+            self.regions.append(around.region)
             if tag in ("article", "main") and not marked:
-                element.article = self.regions
-                self.around[self.regions] = self.marked()
+                element.article = around.article or element.region
+                self.around[element.region] = around.marked
+        self.places[tag].append(len(self.open))
         self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                break
-            if self.open[i].region and tag not in REGIONS | SKIPPED | {"html"}:
-                if tag not in (TABLE if self.open[i].tag == "td" else BLOCKS - {"p"}):
-                    break  # a stray end tag doesn't close the region around it
+        # A stray end tag doesn't close the region around it.
+        if tag in REGIONS | SKIPPED | TABLE or tag == "html":
+            around = 0
+        else:
+            around = self.last(("td",) if tag in BLOCKS and tag != "p" else REGIONS)
+        if (place := self.last((tag,))) > around:
+            self.close_from(place)
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1].tag == "head" and not data.isspace():
-            self.open.pop()  # text begins the body
-        if not (self.open and self.open[-1].skipped):
+        if self.open[-1].tag == "head" and not data.isspace():
+            self.close_from(len(self.open) - 1)  # text begins the body
+        if not self.open[-1].skipped:
             self.pieces.append(data)
-        elif any(e.marked for e in self.open):
+        elif self.open[-1].marked:
             self.unread += len(data)
 
 
@@ -214,22 +222,37 @@ def misnamed(page: PageLines) -> set[int]:
     lines = [line for line in page.lines if line.article]
     if not lines and page.lines:
         lines = [line for line, kept in zip(page.lines, prose(page.lines), strict=True) if kept]
-    free, held, inside = 0, 0, Counter()
+    free, held, inside = 0, 0, [0] * len(page.marks)
     wrappers: set[int] = set()
     for line in lines:
-        around = page.around.get(line.article, ())
+        around = page.around.get(line.article, 0)
         if line.marked == around:
             held += len(line.text) if around else 0
             free += 0 if around else len(line.text)
-        wrappers.update(around)
-        for mark in line.marked:
-            inside[mark] += len(line.text)
-    total = sum(len(line.text) for line in lines)
+        while around and around not in wrappers:
+            wrappers.add(around)
+            around = page.marks[around]
+        inside[line.marked] += len(line.text)
+    # Elements have higher numbers than those around them.
+    for mark in range(len(inside) - 1, 0, -1):
+        inside[page.marks[mark]] += inside[mark]
+    total = inside[0]
     # Readers may write more than the author, so their part counts only if there is hardly anything else.
-    most = {mark for mark, n in inside.items() if n > total * (0.9 if mark in page.replies else 0.5)}
+    most = {mark for mark, n in enumerate(inside) if mark and n > total * (0.9 if mark in page.replies else 0.5)}
     return most | (wrappers if held > free else set())
 
 
+def region_of(lines: list[Line], around: list[int]) -> range:
+    """The numbers of the smallest region that holds all these lines, and of the regions in it."""
+    last = list(range(len(around)))
+    for number in range(len(around) - 1, 0, -1):
+        last[around[number]] = max(last[around[number]], last[number])
+    region, end = min(line.region for line in lines), max(line.region for line in lines)
+    while last[region] < end:
+        region = around[region]
+    return range(region, last[region] + 1)
+
+
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in page order, joined by single spaces.
 
@@ -238,7 +261,7 @@ def main_text(html: str | None) -> str:
     page = page_lines(html or "")
     # Only then can an element skipped for its name hold the article or most of the prose.
     if page.unread and (any(page.around.values()) or page.unread >= sum(len(line.text) for line in page.lines if line.article)):
-        if kept := misnamed(page_lines(html or "", range(1, page.marks + 1))):
+        if kept := misnamed(page_lines(html or "", range(1, len(page.marks)))):
             page = page_lines(html or "", kept)
     lines = page.lines
     if not lines:
@@ -247,10 +270,8 @@ def main_text(html: str | None) -> str:
     inside = sum(len(line.text) for line in chosen if line.article)
     if 2 * inside >= sum(len(line.text) for line in chosen):
         return " ".join(line.text for line in lines if line.article)
-    region: tuple[int, ...] = ()
-    while len(deeper := {line.regions[: len(region) + 1] for line in chosen}) == 1 and region not in deeper:
-        region = deeper.pop()
-    return " ".join(line.text for line in lines if line.regions[: len(region)] == region)
+    region = region_of(chosen, page.regions)
+    return " ".join(line.text for line in lines if line.region in region)
 
 
 def extract_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
