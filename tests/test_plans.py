@@ -22,6 +22,11 @@ def test_batch_jobs_use_no_python(spark, small, name):
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
+def test_ride_rows_are_summed_in_hash_tables(spark, small):
+    plan = _plan(batch.summarize_rides(spark, small))
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_scans_read_only_needed_columns(spark, small):
     plan = _plan(batch.ride_count_24h(spark, small))
     assert "ReadSchema: struct<start_time:timestamp>" in plan

@@ -262,14 +262,18 @@ def _complete(measures: DataFrame) -> DataFrame:
 def summarize_lines(lines: DataFrame) -> DataFrame:
     """One ride row per ride and distinct non-NULL profile user id; none if a measure is NULL.
 
-    One grouped aggregate per ride, combined map-side, gives the measures and
-    the ride's set of rider ids (a handful at most), which is then exploded.
+    Lines are summed by ride and rider, combined map-side; lines without a
+    profile make one more group. A ride's few sums then give its measures.
     """
-    merged = lines.groupBy("ride_id").agg(*_ride_aggregates(), F.collect_set("user_id").alias("_riders"))
+    sums = lines.groupBy("ride_id", "user_id").agg(*_ride_aggregates())
+    merge = {"_t0": F.min, "_t1": F.max, "_dur": F.max, "_hr_max": F.max, "_hr_min": F.min}
+    ride = Window.partitionBy("ride_id")
+    merged = sums.select("ride_id", "user_id", *[merge.get(c, F.sum)(c).over(ride).alias(c) for c in sums.columns[2:]])
+    merged = merged.where(F.col("user_id").isNotNull())
     measures = _complete(_finish_measures(merged))
     return measures.select(
         "ride_id",
-        F.explode("_riders").alias("user_id"),
+        "user_id",
         F.col("ride_start_time").alias("start_time"),
         F.col("ride_end_time").alias("end_time"),
         "total_duration",
