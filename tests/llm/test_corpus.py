@@ -275,3 +275,16 @@ def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language.predict_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out")
     assert found.filter("lang = lang_pred").count() >= 0.98 * found.count()
+
+
+def test_near_duplicates_move_only_texts_that_may_be_needed(spark):
+    texts = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("made up").alias("text"))
+    texts = texts.union(spark.createDataFrame([(None, "made up")], "doc_id long, text string"))
+    wanted = texts.filter("doc_id IS NULL OR doc_id % 40 = 7").select(F.col("doc_id").alias("id"))
+    found = near_duplicates.likely(texts, wanted)
+    assert found.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").count() == 501
+    assert found.count() < 20_000 / 8
+    # What is moved between sets that meet: at most four bits for each shingle.
+    own = near_duplicates.shingles(" ".join(map(str, range(1004))))
+    assert len(own) == 1000
+    assert 64 * len(near_duplicates.sketch(own)) <= 4 * len(own)

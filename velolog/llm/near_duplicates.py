@@ -60,9 +60,10 @@ def sketch(own: np.ndarray) -> np.ndarray:
     """Parities of the shingles that fall on each bit, as whole numbers.
 
     Sets of a size band have sketches of equal length: a power of two, at least
-    four bits for each shingle, so that few differences cancel out.
+    two bits for each shingle. That is enough to tell most unlike sets apart, and
+    sketches are the most that is moved between sets that meet.
     """
-    bits = max(64, 4 << (len(own) - 1).bit_length())
+    bits = max(64, 2 << (len(own) - 1).bit_length())
     odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -166,6 +167,25 @@ def possible(least: int) -> Column:
     return F.when(similar_size, bits_apart() * (100 + least) <= (F.col("a.n") + F.col("b.n")) * (100 - least)).otherwise(False)
 
 
+def likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose document is among the ids of ``wanted``, and about one in sixteen of the others.
+
+    Each id sets one bit of a map that all tasks get, so no text is moved to find them.
+    """
+    bits = 16 * max(wanted.count(), 1)
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(bits)) + 1
+
+    maps = wanted.groupBy(F.bitmap_bucket_number(place("id")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place("id"))).alias("map")
+    )
+    at = F.bitmap_bit_position(place("doc_id"))
+    byte = F.conv(F.hex(F.substring("map", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = texts.join(F.broadcast(maps), F.bitmap_bucket_number(place("doc_id")) == F.col("bucket"))
+    return found.filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def verified(pairs: DataFrame, texts: DataFrame, ids: DataFrame, least: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough, compared shingle by shingle.
 
@@ -185,8 +205,8 @@ def verified(pairs: DataFrame, texts: DataFrame, ids: DataFrame, least: int) ->
     if pairs.isEmpty():
         return pairs
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    wanted = ids.join(ends, "set", "left_semi").select("id").distinct()
-    found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["id"]), "left_semi").select("text")
+    wanted = stored(ids.join(ends, "set", "left_semi").select("id").distinct(), "wanted")
+    found = likely(texts, wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
     sets = stored(found.mapInArrow(whole_sets, "set long, shingles binary"), "sets")
     one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("set").alias("b"), F.col("shingles").alias("other"))
@@ -232,13 +252,14 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
     # First, each set against a few sets that lead its groups: the one that meets most others, which among edited
     # copies is the one closest to all, and others in seeded orders.
     meets = groups.groupBy("set").agg(F.count("*").alias("meets"))
-    groups = stored(groups.join(meets, "set").join(brief, "set"), "groups")
+    wide = groups.join(meets.join(brief, "set"), "set")
     orders = [F.col("meets"), *(F.xxhash64("set", F.lit(turn)) for turn in range(1, LEADS))]
-    lead = [F.max(F.struct(order.alias("order"), "set", "n", "sketch")).alias(f"lead{i}") for i, order in enumerate(orders)]
-    leads = groups.groupBy("meeting").agg(*lead)
+    # Sketches are by far the largest part of the rows, so each group is brought together once and led in place.
+    meeting = Window.partitionBy("meeting")
+    lead = [F.max(F.struct(order.alias("order"), "set", "n", "sketch")).over(meeting).alias(f"lead{i}") for i, order in enumerate(orders)]
     turns = F.posexplode(F.array(*[F.struct(f"lead{i}.set", f"lead{i}.n", f"lead{i}.sketch") for i in range(LEADS)]))
-    b = leads.select("meeting", turns.alias("turn", "lead")).select("meeting", "turn", "lead.*").alias("b")
-    met_lead = groups.alias("a").join(b, "meeting").filter((F.col("a.set") != F.col("b.set")) & possible(least))
+    led = wide.select("set", "n", "sketch", *lead).select(F.struct("set", "n", "sketch").alias("a"), turns.alias("turn", "b"))
+    met_lead = led.filter((F.col("a.set") != F.col("b.set")) & possible(least))
     close = stored(
         met_lead.groupBy("turn", F.col("a.set").alias("a"))
         .agg(F.min_by("b.set", F.struct(bits_apart(), "b.set")).alias("b"))
@@ -254,7 +275,7 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
         roots = components(links)
 
     # Then, all sets that meet but are still apart.
-    apart = stored(split_groups(groups, roots), "apart")
+    apart = stored(split_groups(groups, roots).join(brief, "set"), "apart")
     a, b = apart.alias("a"), apart.alias("b")
     meet = (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root"))
     pairs = a.join(b, meet & possible(least)).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
