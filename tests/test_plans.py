@@ -2,9 +2,11 @@
 and date filters prune the ride table's partitions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from velolog.operators import reports as Rep
 from velolog.plans import batch
+from velolog.session import prepare
 from velolog.sources import warehouse as W
 
 
@@ -43,3 +45,15 @@ def test_date_filters_prune_ride_partitions(spark, small, tmp_path):
     window.collect()
     scan = window._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numPartitions").value() <= 2
+
+
+def test_tasks_hold_few_of_the_shuffled_rows(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = prepare(spark).range(12_000_000).select("id", F.xxhash64("id").alias("value")).repartition("value")
+        held = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(held) == 12_000_000
+    assert max(held) < 1_000_000
