@@ -27,7 +27,7 @@ def dedupe_log_lines(bike_logs: DataFrame) -> DataFrame:
 
     ``received_at`` is the earliest landing and ``landings`` the number of rows.
     """
-    return bike_logs.groupBy("source_id", "seq").agg(
+    return bike_logs.repartition("source_id", "seq").groupBy("source_id", "seq").agg(
         F.max("log").alias("log"),
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("landings"),
@@ -49,9 +49,10 @@ def distinct_lines(
     parsed = [expr.alias(name) for name, expr in values.items()]
     df = bike_logs.where(F.col("log").isNotNull())
     # Lines are parsed in the scan's tasks; only derived columns cross the
-    # network, once. Copies of a line agree in all of them.
+    # network, once. Copies of a line agree in all of them. They are few, so they
+    # are removed after the shuffle, where a task holds fewer lines.
     if block_bits is None:
-        return df.select("source_id", "seq", *parsed).distinct()
+        return df.select("source_id", "seq", *parsed).repartition("source_id", "seq").distinct()
     layout = ["source_id", scan.BLOCK]
     return scan.with_block(df, block_bits).select(*layout, "seq", *parsed).repartition(*layout).distinct()
 
