@@ -47,7 +47,7 @@ def test_date_filters_prune_ride_partitions(spark, small, tmp_path):
     assert scan.metrics().apply("numPartitions").value() <= 2
 
 
-@pytest.mark.parametrize("name", ["parse_logs", "extract_readings", "dedupe_log_lines"])
+@pytest.mark.parametrize("name", ["parse_logs", "extract_readings", "dedupe_log_lines", "dedupe_staged_logs"])
 def test_whole_lines_are_not_gathered_before_the_shuffle(spark, small, name):
     plan = _plan(getattr(batch, name)(spark, small))
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from velolog.functions import lines as L
 from velolog.functions import numeric as N
 from velolog.functions import profiles as P
+from velolog.operators.rides import distinct_staged
 from velolog.schemas import RIDE_COLUMNS, STAGED_COLUMNS
 
 
@@ -32,8 +33,7 @@ def rides_with_unknown_riders(rides: DataFrame, users: DataFrame) -> DataFrame:
 
 def pending_staged_rides(staged_logs: DataFrame, rides: DataFrame) -> DataFrame:
     """Staged rides not yet in the ride table: the load job's work queue."""
-    distinct_rows = staged_logs.select(*STAGED_COLUMNS).distinct()
-    queued = distinct_rows.groupBy("ride_id").agg(
+    queued = distinct_staged(staged_logs).groupBy("ride_id").agg(
         F.min("source_id").alias("source_id"),
         F.count(F.lit(1)).alias("line_count"),
         F.min("seq").alias("first_seq"),
@@ -44,7 +44,7 @@ def pending_staged_rides(staged_logs: DataFrame, rides: DataFrame) -> DataFrame:
 
 def dedupe_staged_logs(staged_logs: DataFrame) -> DataFrame:
     """Distinct staging rows with how many times each was appended."""
-    return staged_logs.groupBy(*STAGED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return staged_logs.repartition("ride_id", "seq").groupBy(*STAGED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def latest_ride_logs(staged_logs: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from velolog.functions import numeric as N
 from velolog.functions import profiles as P
 from velolog.operators import scan
 from velolog.operators.lines import DEFAULT_AS_OF, distinct_lines, reading_columns
+from velolog.schemas import STAGED_COLUMNS
 from velolog.session import checkpointed
 
 RIDE_NO_BITS = 32
@@ -176,9 +177,14 @@ def readings_of_rides(
     return ride_lines(bike_logs, staged_logs, line_values(F.col("log")), block_bits=block_bits, bases=bases)
 
 
+def distinct_staged(staged_logs: DataFrame) -> DataFrame:
+    """Staged lines without repeats, which are removed after the shuffle, where a task holds fewer lines."""
+    return staged_logs.select(*STAGED_COLUMNS).repartition("ride_id", "seq").distinct()
+
+
 def readings_of_staged(staged_logs: DataFrame) -> DataFrame:
     """Distinct staged lines with readings and user id."""
-    lines = staged_logs.select("ride_id", "source_id", "seq", "log").distinct()
+    lines = distinct_staged(staged_logs)
     values = line_values(F.col("log"))
     return lines.select("ride_id", "source_id", "seq", *[v.alias(k) for k, v in values.items()])
 
@@ -512,7 +518,7 @@ def ride_profile_lines(
 
 
 def staged_profile_lines(staged_logs: DataFrame) -> DataFrame:
-    lines = staged_logs.select("ride_id", "source_id", "seq", "log").distinct().where(L.is_system(F.col("log")))
+    lines = distinct_staged(staged_logs.where(L.is_system(F.col("log"))))
     return lines.select(
         "ride_id", "source_id", "seq", L.line_time(F.col("log")).alias("time"), P.profile_struct(F.col("log")).alias("profile")
     )
