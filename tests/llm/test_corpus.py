@@ -288,3 +288,37 @@ def test_near_duplicates_move_only_texts_that_may_be_needed(spark):
     own = near_duplicates.shingles(" ".join(map(str, range(1004))))
     assert len(own) == 1000
     assert 64 * len(near_duplicates.sketch(own)) <= 4 * len(own)
+
+
+def test_one_of_each_group_is_kept_without_moving_other_texts(spark):
+    # Made-up texts. Rows that moved would come back in another order.
+    docs = spark.range(0, 60, 1, 4).select((F.col("id") * 7 % 60).alias("doc_id"), F.format_string("one%d two%d", "id", "id").alias("text"))
+    assert [r["doc_id"] for r in near_duplicates.keep_one(docs).collect()] == [i * 7 % 60 for i in range(60)]
+
+
+def test_few_pairs_of_a_large_group_are_compared(spark, monkeypatch):
+    # Made-up near copies: each changes some words of one text, so that about half of all pairs are linked.
+    rnd, base = random.Random(9), prose(9, 150).split()
+    rows = []
+    for i in range(400):
+        words = list(base)
+        for at in rnd.sample(range(150), 3):
+            words[at] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    compared, verified = [], near_duplicates.verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "verified", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sets = [set(near_duplicates.shingles(text).tolist()) for _, text in rows]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root))
+    assert sum(compared) < 12 * len(rows)

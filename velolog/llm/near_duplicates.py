@@ -28,6 +28,9 @@ from velolog.llm.storage import stored
 WORDS = 5
 HELD_SHINGLES = 4_000_000  # of the documents in which a task looks for frequent ones
 LEADS = 4  # sets of each group that all others are compared with first
+LARGE = 50  # sets in a group that is first compared in parts
+PARTS = 4
+LIKELY = "may be wanted"  # a name with spaces can't clash with a column of the documents
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) | 1 for i in range(WORDS)], dtype=np.uint64)
 
 
@@ -167,23 +170,28 @@ def possible(least: int) -> Column:
     return F.when(similar_size, bits_apart() * (100 + least) <= (F.col("a.n") + F.col("b.n")) * (100 - least)).otherwise(False)
 
 
-def likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose document is among the ids of ``wanted``, and about one in sixteen of the others.
+def marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` with ``LIKELY``: true where the id is among those of ``wanted``, and for about one in sixteen others.
 
     Each id sets one bit of a map that all tasks get, so no text is moved to find them.
     """
     bits = 16 * max(wanted.count(), 1)
 
     def place(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(bits)) + 1
+        return F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(bits)) + 1
 
     maps = wanted.groupBy(F.bitmap_bucket_number(place("id")).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place("id"))).alias("map")
     )
     at = F.bitmap_bit_position(place("doc_id"))
     byte = F.conv(F.hex(F.substring("map", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = texts.join(F.broadcast(maps), F.bitmap_bucket_number(place("doc_id")) == F.col("bucket"))
-    return found.filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*texts.columns)
+    found = docs.join(F.broadcast(maps), F.bitmap_bucket_number(place("doc_id")) == F.col("bucket"), "left")
+    return found.select(*docs.columns, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)).alias(LIKELY))
+
+
+def likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that ``marked`` finds likely."""
+    return marked(texts, wanted).filter(F.col(LIKELY)).drop(LIKELY)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, ids: DataFrame, least: int) -> DataFrame:
@@ -239,7 +247,8 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
         F.min(other).over(of_key).alias("low"),
         F.max(other).over(of_key).alias("high"),
     ).filter(F.col("lowest") != F.col("highest"))
-    groups = stored(met.select(F.xxhash64("lowest", "highest", "low", "high").alias("meeting"), "set").distinct(), "meetings")
+    groups = met.select(F.xxhash64("lowest", "highest", "low", "high").alias("meeting"), "set").distinct()
+    groups = stored(of_similar_size(groups, sized, least), "meetings")
 
     brief = stored(
         sized.join(groups.select("set").distinct(), "set", "left_semi")
@@ -274,13 +283,32 @@ def similar_sets(texts: DataFrame, sized: DataFrame, least: int) -> DataFrame:
         links = links.union(others)
         roots = components(links)
 
-    # Then, all sets that meet but are still apart.
-    apart = stored(split_groups(groups, roots).join(brief, "set"), "apart")
-    a, b = apart.alias("a"), apart.alias("b")
-    meet = (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root"))
-    pairs = a.join(b, meet & possible(least)).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
-    more = verified(pairs, texts, ids, least)
-    return roots if more.isEmpty() else components(links.union(more))
+    # Then, all sets that meet but are still apart. Near copies are mostly linked with many others, so a part of a large
+    # group joins most of them, and few pairs are left between components when the whole group meets.
+    for parts, size in ((PARTS, LARGE), (1, 2)):
+        apart = split_groups(groups, roots, size).join(brief, "set").withColumn("part", F.pmod("set", F.lit(parts)))
+        apart = stored(apart, "apart")
+        a, b = apart.alias("a"), apart.alias("b")
+        meet = (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.part") == F.col("b.part"))
+        meet &= (F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root"))
+        pairs = a.join(b, meet & possible(least)).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
+        more = verified(pairs, texts, ids, least)
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = components(links)
+    return roots
+
+
+def of_similar_size(groups: DataFrame, sized: DataFrame, least: int) -> DataFrame:
+    """``groups`` without the sets that are much smaller or larger than all others of their group.
+
+    Only sizes are moved for it. Most groups are two texts of unlike length that share a passage.
+    """
+    sizes = sized.groupBy("set").agg(F.any_value("n_shingles").alias("n"))
+    by_size = Window.partitionBy("meeting").orderBy("n")
+    n, smaller, larger = F.col("n"), F.lag("n").over(by_size), F.lead("n").over(by_size)
+    similar = F.coalesce(100 * smaller >= least * n, F.lit(False)) | F.coalesce(100 * n >= least * larger, F.lit(False))
+    return groups.join(sizes, "set").select("meeting", "set", similar.alias("similar")).filter("similar").drop("similar")
 
 
 def apart_in(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -291,11 +319,11 @@ def apart_in(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return pairs.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
-def split_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
-    """``groups`` with each set's ``root``, without the groups that are in one component."""
+def split_groups(groups: DataFrame, roots: DataFrame, size: int) -> DataFrame:
+    """``groups`` of at least ``size`` sets with each set's ``root``, without the groups that are in one component."""
     placed = groups.join(roots, groups["set"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set")).drop("node")
-    ends = placed.groupBy("meeting").agg(F.min("root").alias("x"), F.max("root").alias("y"))
-    return placed.join(ends.filter("x != y").select("meeting"), "meeting", "left_semi")
+    ends = placed.groupBy("meeting").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("sets"))
+    return placed.join(ends.filter((F.col("x") != F.col("y")) & (F.col("sets") >= size)).select("meeting"), "meeting", "left_semi")
 
 
 def near_duplicates(docs: DataFrame, *, least: int = 75) -> DataFrame:
@@ -325,8 +353,12 @@ def keep_one(docs: DataFrame, *, least: int = 75) -> DataFrame:
     Of rows with equal id and text one stays. Documents without words and those
     with a null id are in no group and stay.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), least=least)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["id"]), "left_semi")
+    found = near_duplicates(docs.select("doc_id", "text"), least=least)
+    first = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    ids = stored(found.groupBy(F.col("doc_id").alias("id")).agg(first.alias("first"), F.count("*").alias("copies")), "groups")
+    # Documents that are first in their group and have an id of their own stay where they are; only others are moved.
+    split = marked(docs, ids.filter(~F.col("first") | (F.col("copies") > 1)))
+    rest = split.filter(F.col(LIKELY)).join(ids.filter("first"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return kept.select("*", F.row_number().over(same).alias("copy of a row")).filter("`copy of a row` = 1").select(*docs.columns)
+    once = rest.withColumn("copy of a row", F.row_number().over(same)).filter("`copy of a row` = 1")
+    return split.filter(~F.col(LIKELY)).select(*docs.columns).union(once.select(*docs.columns))
