@@ -1,9 +1,11 @@
 """The corpus operators against plain versions of what they compute, on small made-up texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -106,6 +108,17 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert kept == Counter({name for name in root if root[name] == name})
 
 
+def test_known_words_take_little_memory():
+    made_up = ["".join(letters) for letters in itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=3)]
+    coder = bpe.Coder(bpe.Vocabulary(bpe.vocabulary_text()))
+    tracemalloc.start()
+    for word in made_up:
+        coder.code(word + "xq")
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 150 * len(made_up)
+
+
 def test_tokens_match_the_library(docs, texts):
     from tokenizers import Tokenizer
 

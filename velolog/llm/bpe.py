@@ -12,11 +12,12 @@ import hashlib
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -102,20 +103,23 @@ class Vocabulary:
 
 
 class Words(dict):
-    """For each word met: number of tokens, their ids and their decoded form, both joined by spaces.
+    """The token ids of words met, four bytes each.
 
-    It starts anew when it holds ``most`` words, about 200 MB.
+    It holds ``most`` words at the most, about 100 MB: when half of them are new,
+    those not met since the last time are forgotten, so frequent words stay.
     """
 
     def __init__(self, vocabulary: Vocabulary, most: int):
         super().__init__()
-        self.vocabulary, self.most = vocabulary, most
+        self.vocabulary, self.most, self.older = vocabulary, most, {}
 
-    def __missing__(self, word: str) -> tuple[int, str, str]:
-        ids = self.vocabulary.encode_word(word)
-        found = len(ids), " ".join(map(str, ids)), " ".join(map(self.vocabulary.tokens.__getitem__, ids))
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = array("i", self.vocabulary.encode_word(word)).tobytes()
         if len(word) <= 64:
-            if len(self) >= self.most:
+            if len(self) >= self.most // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = found
         return found
@@ -124,20 +128,28 @@ class Words(dict):
 class Coder:
     """Encodes and decodes texts, remembering words."""
 
-    def __init__(self, vocabulary: Vocabulary, most: int = 600_000):
+    def __init__(self, vocabulary: Vocabulary, most: int = 400_000):
         self.vocabulary, self.words = vocabulary, Words(vocabulary, most)
+        self.digits = {i: str(i) for i in vocabulary.tokens}
 
-    def code(self, text: str | None) -> tuple[int, str, str]:
-        """Number of tokens, ids joined by spaces, and the text decoded from the ids."""
+    def encode(self, text: str | None) -> array:
         vocabulary, found = self.vocabulary, []
         for part in vocabulary.parts.split(text or ""):
             if part in vocabulary.special:
-                found.append((1, str(vocabulary.special[part]), part))
+                found.append(array("i", [vocabulary.special[part]]).tobytes())
             elif part:
                 # Capital sigma first: the vocabulary knows no final form, which lower() would choose.
                 plain = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
                 found.extend(map(self.words.__getitem__, vocabulary.word.findall(plain)))
-        return sum(map(itemgetter(0), found)), " ".join(map(itemgetter(1), found)), " ".join(map(itemgetter(2), found))
+        return array("i", b"".join(found))
+
+    def decode(self, ids: array) -> str:
+        return " ".join(map(self.vocabulary.tokens.__getitem__, ids))
+
+    def code(self, text: str | None) -> tuple[int, str, str]:
+        """Number of tokens, ids joined by spaces, and the text decoded from the ids."""
+        ids = self.encode(text)
+        return len(ids), " ".join(map(self.digits.__getitem__, ids)), self.decode(ids)
 
 
 @cache
@@ -158,15 +170,24 @@ def encode(docs: DataFrame, vocabulary: str, *, text: str = "text") -> DataFrame
     A null or empty text has no tokens and decodes to an empty text.
     """
     schema = docs.select("*", F.array(F.lit(0)).alias("token_ids"), F.lit("").alias("decoded")).schema
-    return _each(docs, vocabulary, text, schema, lambda n, ids, decoded: ([*map(int, ids.split())], decoded))
+
+    def values(own: Coder, text: str | None) -> tuple[np.ndarray, str]:
+        ids = own.encode(text)
+        return np.array(ids, np.int32), own.decode(ids)
+
+    return _each(docs, vocabulary, text, schema, values)
 
 
 def digests(docs: DataFrame, vocabulary: str, *, text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens`` and SHA-256 digests of the joined ids and the decoded text."""
-    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
     new = [F.lit(0).cast("long").alias("n_tokens"), F.lit("").alias("ids_sha256"), F.lit("").alias("decoded_sha256")]
     schema = docs.select("*", *new).schema
-    return _each(docs, vocabulary, text, schema, lambda n, ids, decoded: (n, sha(ids), sha(decoded)))
+
+    def values(own: Coder, text: str | None) -> tuple[int, str, str]:
+        n, *texts = own.code(text)
+        return n, *(hashlib.sha256(t.encode()).hexdigest() for t in texts)
+
+    return _each(docs, vocabulary, text, schema, values)
 
 
 def _each(docs: DataFrame, vocabulary: str, text: str, schema, values) -> DataFrame:
@@ -179,7 +200,7 @@ def _each(docs: DataFrame, vocabulary: str, text: str, schema, values) -> DataFr
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                rows = [values(*own.code(t.as_py())) for t in part.column(place)]
+                rows = [values(own, t.as_py()) for t in part.column(place)]
                 columns = [pa.array([r[i] for r in rows], kinds[f.dataType.simpleString()]) for i, f in enumerate(new)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], schema.names)
 
