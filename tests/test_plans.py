@@ -53,9 +53,10 @@ def test_whole_lines_are_not_gathered_before_the_shuffle(spark, small, name):
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
 
 
-def test_tasks_hold_few_of_the_shuffled_rows(spark):
+@pytest.mark.parametrize("partitions", ["64", "4"])
+def test_tasks_hold_few_of_the_shuffled_rows(spark, partitions):
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
         rows = prepare(spark).range(12_000_000).select("id", F.xxhash64("id").alias("value")).repartition("value")
         held = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]

@@ -42,13 +42,11 @@ def block_list(df: DataFrame, block_bits: int) -> DataFrame:
 
 
 def _with_all_blocks(blocks: DataFrame, summary: DataFrame) -> DataFrame:
-    """``summary`` plus a row of NULL values for each block of ``blocks`` it lacks."""
-    values = [c for c in summary.columns if c not in (KEY, BLOCK)]
-    empty = blocks.select(
-        KEY, BLOCK, *[F.lit(None).cast(summary.schema[c].dataType).alias(c) for c in values]
-    )
-    merged = summary.unionByName(empty).groupBy(KEY, BLOCK)
-    return merged.agg(*[F.max(c).alias(c) for c in values])
+    """``summary`` plus a row of NULL values for each block of ``blocks`` it lacks.
+
+    ``blocks`` has every block of ``summary``.
+    """
+    return blocks.select(KEY, BLOCK).distinct().join(summary, [KEY, BLOCK], "left")
 
 
 def running_last(
