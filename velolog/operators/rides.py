@@ -72,14 +72,19 @@ def numbered_lines(
     *,
     block_bits: int = scan.DEFAULT_BLOCK_BITS,
     bases: DataFrame | None = None,
+    relevant: Column | None = None,
 ) -> DataFrame:
-    """Every distinct non-NULL line with ``is_end``, ``starts``, ``ride_no`` and ``base``."""
+    """Every distinct non-NULL line with ``is_end``, ``starts``, ``ride_no`` and ``base``.
+
+    With ``relevant`` only the lines that meet it and the markers. Markers alone
+    decide the numbers, so other lines need not be moved.
+    """
     log = F.col("log")
     flags = {"_is_start": L.is_start_marker(log), "_is_end": L.is_end_marker(log)}
-    lines = distinct_lines(bike_logs, {**flags, **values}, block_bits=block_bits)
-    markers = distinct_lines(
-        bike_logs.where(log.contains(L.START_MARKER) | log.contains(L.END_MARKER)), flags, block_bits=block_bits
-    )
+    is_marker = log.contains(L.START_MARKER) | log.contains(L.END_MARKER)
+    taken = bike_logs if relevant is None else bike_logs.where(is_marker | relevant)
+    lines = distinct_lines(taken, {**flags, **values}, block_bits=block_bits)
+    markers = distinct_lines(bike_logs.where(is_marker), flags, block_bits=block_bits)
     numbered = scan.assign_ride_numbers(
         lines,
         F.col("_is_start"),
@@ -98,13 +103,15 @@ def ride_lines(
     *,
     block_bits: int = scan.DEFAULT_BLOCK_BITS,
     bases: DataFrame | None = None,
+    relevant: Column | None = None,
 ) -> DataFrame:
     """The stored lines of completed rides with ``ride_id`` and the given values.
 
     Numbering resumes from ``bases`` (``source_id, base``) when given, else
-    from the largest staged ride number of each source.
+    from the largest staged ride number of each source. ``relevant`` as in
+    ``numbered_lines``.
     """
-    numbered = numbered_lines(bike_logs, staged_logs, values, block_bits=block_bits, bases=bases)
+    numbered = numbered_lines(bike_logs, staged_logs, values, block_bits=block_bits, bases=bases, relevant=relevant)
     kept = numbered.where(~F.col("is_end") & (F.col("starts") > 0) & F.col("ride_no").isNotNull())
     return kept.select(
         ride_id(F.col("source_id"), F.col("base"), F.col("ride_no")).alias("ride_id"),
@@ -390,6 +397,7 @@ def multi_profile_rides(
         staged_logs,
         {"user_id": F.when(L.is_system(log), P.profile_struct(log).getField("user_id"))},
         block_bits=block_bits,
+        relevant=L.is_system(log),
     )
     pairs = lines.where(F.col("user_id").isNotNull()).select("ride_id", "source_id", "user_id").distinct()
     grouped = pairs.groupBy("ride_id", "source_id").agg(
