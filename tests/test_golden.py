@@ -120,6 +120,7 @@ def test_rides_of_profiles_do_not_depend_on_seq_blocks(spark):
     riders = [(base + n, 7, 2, [12 * n - 11, 12 * n - 10]) for n in range(1, 6)]
     for bits in (1, 2, 20):
         assert sorted(map(tuple, R.multi_profile_rides(df, block_bits=bits).collect())) == riders
+        assert R.ride_profile_lines(df, block_bits=bits).count() == 10
 
 
 def test_ride_summary_measures(spark):
