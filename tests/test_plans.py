@@ -69,4 +69,4 @@ def test_tasks_hold_few_of_the_shuffled_rows(spark, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sum(held) == 12_000_000
-    assert max(held) < 1_000_000
+    assert max(held) < 500_000
