@@ -110,15 +110,18 @@ def test_sessionization_does_not_depend_on_seq_blocks(spark):
         assert sorted(map(tuple, R.assign_rides(df, block_bits=bits).collect())) == whole
 
 
-def test_rides_of_profiles_do_not_depend_on_seq_blocks(spark):
+def test_rides_of_profiles_and_alerts_do_not_depend_on_seq_blocks(spark):
     lines = []
     for first in range(0, 60, 12):  # rides with two riders and readings over several blocks
         beats = [tele(first + i, 30 if i % 3 else 100, 50) for i in range(6)]
         lines += [START, profile(first, first + 1), *beats, profile(first + 7, first + 2), ride(first + 8, 9, 3), END, beats[1]]
     df = logs_df(spark, list(enumerate(lines)))
     base = 7 << 32
+    # The reading after an end marker belongs to the next ride, and the last one to none.
+    alerts = [(base + n, 4 + (n > 1), 0, 4 + (n > 1), 30) for n in range(1, 6)]
     riders = [(base + n, 7, 2, [12 * n - 11, 12 * n - 10]) for n in range(1, 6)]
     for bits in (1, 2, 20):
+        assert sorted(map(tuple, M.ride_alert_counts(df, block_bits=bits).collect())) == alerts
         assert sorted(map(tuple, R.multi_profile_rides(df, block_bits=bits).collect())) == riders
         assert R.ride_profile_lines(df, block_bits=bits).count() == 10
 

@@ -53,7 +53,7 @@ def test_whole_lines_are_not_gathered_before_the_shuffle(spark, small, name):
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
 
 
-@pytest.mark.parametrize("name", ["multi_profile_rides", "new_riders"])
+@pytest.mark.parametrize("name", ["multi_profile_rides", "new_riders", "ride_alert_counts"])
 def test_lines_that_cannot_matter_are_not_moved(spark, small, name):
     scans = [s for s in _plan(getattr(batch, name)(spark, small)).splitlines() if "FileScan" in s and "log#" in s]
     assert scans and all("StringContains(log" in s for s in scans)
